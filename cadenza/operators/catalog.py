@@ -50,3 +50,20 @@ def enrich_history(history: DataFrame, catalogue: DataFrame,
 def restrict_history(history: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
     """History rows whose key appears in ``keys`` (a semi join, no duplication)."""
     return history.join(keys, on, "left_semi")
+
+
+def latest_by(df: DataFrame, key: str | list[str], ts: str) -> DataFrame:
+    """One row per key: the row with the greatest ``ts`` (an upsert where the newer row wins).
+
+    A hash aggregate with ``max_by``: partial aggregation keeps a hot key cheap, and
+    running it on its own output, or on that output plus older rows, changes nothing.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in rest]), F.col(ts)).alias("__row"))
+    return picked.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in rest]).select(*df.columns)
+
+
+def latest_listeners(listeners: DataFrame) -> DataFrame:
+    """Each listener's most recent profile row."""
+    return latest_by(listeners, "user_id", "updated_at")
