@@ -170,3 +170,38 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(work_dir(spark, "checkpoints"))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def table_versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed version numbers of a versioned table, ascending (a version counts once its _SUCCESS exists)."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("v=") and name[2:].isdigit() and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def read_latest_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest committed version of a versioned table, or None when there is none."""
+    versions = table_versions(spark, path)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{path.rstrip('/')}/v={versions[-1]}")
+
+
+def write_next_version(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the next version of a versioned table; older versions stay readable."""
+    versions = table_versions(df.sparkSession, path)
+    target = f"{path.rstrip('/')}/v={(versions[-1] + 1) if versions else 1}"
+    df.write.mode("errorifexists").parquet(target)
+    return target

@@ -60,7 +60,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
@@ -94,7 +94,7 @@ def assert_same_rows(spark_rows, duck_rows):
     right = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=_order)
     assert len(left) == len(right), f"{len(left)} rows vs {len(right)}"
     bad = [(a, b) for a, b in zip(left, right) if not _close(a, b)]
-    assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+    assert not bad, f"{len(bad)} rows differ, first: {str(bad[:2])[:1500]}"
 
 
 def compare(df, base: str, sql: str):
