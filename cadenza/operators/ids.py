@@ -30,3 +30,19 @@ def dense_codes(keys: DataFrame, key: str, code: str = "code", start: int = 0,
     offsets = sizes.select("__pid", (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__off"))
     return (ordered.join(F.broadcast(offsets), "__pid")
             .select(key, (F.col("__off") + F.col("__pos") + F.lit(start)).cast("long").alias(code)))
+
+
+def global_positions(df: DataFrame, order: list[str], name: str = "pos", partitions: int | None = None) -> DataFrame:
+    """``df`` with ``name`` = 0-based position of each row in ascending ``order`` (a total order is the caller's job).
+
+    The same range-partition-and-offset scheme as :func:`dense_codes`, without the distinct step.
+    """
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = df.columns
+    ordered = (df.repartitionByRange(n_parts, *[F.col(c) for c in order]).sortWithinPartitions(*order)
+               .select(*cols, F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mono")))
+    ordered = ordered.withColumn("__pos", F.col("__mono") - F.shiftleft(F.col("__pid").cast("long"), 33))
+    sizes = ordered.groupBy("__pid").agg(F.count("*").alias("__n"))
+    offsets = sizes.select("__pid", (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__off"))
+    return (ordered.join(F.broadcast(offsets), "__pid")
+            .select(*cols, (F.col("__off") + F.col("__pos")).cast("long").alias(name)))

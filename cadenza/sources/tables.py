@@ -205,3 +205,15 @@ def write_next_version(df: DataFrame, path: str) -> str:
     target = f"{path.rstrip('/')}/v={(versions[-1] + 1) if versions else 1}"
     df.write.mode("errorifexists").parquet(target)
     return target
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and read it back, cutting lineage.
+
+    Unlike ``checkpoint()`` on an uncached plan, the plan runs once; a lost executor
+    re-reads the written files instead of recomputing the lineage.
+    """
+    import uuid as _uuid
+    path = f"{work_dir(df.sparkSession, job)}/{_uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
