@@ -57,3 +57,42 @@ def column_means(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
 def stack(pairs: list[tuple[str, Column]], name_col: str, value_col: str) -> Column:
     """Explode of (name, value) structs, turning one wide row into one row per name."""
     return F.explode(F.array(*[F.struct(F.lit(n).alias(name_col), v.alias(value_col)) for n, v in pairs]))
+
+
+def pairwise_moments(df: DataFrame, cols: list[str]) -> dict[str, "np.ndarray"]:
+    """Pairwise-complete moments of ``cols`` after centring each column by its mean.
+
+    Returns c×c matrices n, sx, sy, sxx, syy, sxy, where entry [a, b] sums over rows with both
+    a and b present (sx sums column a, sy column b). Each partition adds its rows with
+    matrix products in NumPy; only the c×c partials reach the driver.
+    """
+    import numpy as np
+    import pandas as pd
+
+    means = column_means(df, cols)
+    centre = np.array([means[c] if means[c] is not None else 0.0 for c in cols])
+    names = [f"x{i}" for i in range(len(cols))]
+    width = len(cols)
+
+    def partial(batches):
+        acc = {k: np.zeros((width, width)) for k in ("n", "sx", "sy", "sxx", "syy", "sxy")}
+        for pdf in batches:
+            x = pdf[names].to_numpy(dtype=np.float64) - centre[None, :]
+            m = (~np.isnan(x)).astype(np.float64)
+            x0 = np.where(m > 0, x, 0.0)
+            acc["n"] += m.T @ m
+            acc["sx"] += x0.T @ m
+            acc["sy"] += m.T @ x0
+            acc["sxx"] += (x0 * x0).T @ m
+            acc["syy"] += m.T @ (x0 * x0)
+            acc["sxy"] += x0.T @ x0
+        yield pd.DataFrame({k: [v.ravel().tolist()] for k, v in acc.items()})
+
+    schema = ", ".join(f"{k} array<double>" for k in ("n", "sx", "sy", "sxx", "syy", "sxy"))
+    rows = df.select(*[F.col(c).cast("double").alias(n) for c, n in zip(cols, names)]) \
+        .mapInPandas(partial, schema).collect()
+    out = {k: np.zeros((width, width)) for k in ("n", "sx", "sy", "sxx", "syy", "sxy")}
+    for r in rows:
+        for k in out:
+            out[k] += np.asarray(r[k]).reshape(width, width)
+    return out

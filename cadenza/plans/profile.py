@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.bands import age_band
 from cadenza.functions.ids import clip
 from cadenza.operators.catalog import catalogue_view, latest_listeners
-from cadenza.operators.stats import iqr_fences, mean_and_pop_std, quantile_expr, stack
+from cadenza.operators.stats import iqr_fences, mean_and_pop_std, pairwise_moments, quantile_expr, stack
 from cadenza.plans.tagging import AGE_BAND_CASE_SQL, LATEST_LISTENERS_CTE_SQL
 from cadenza.plans.taste import CATALOGUE_CTE_SQL
 from cadenza.sources.tables import AUDIO_FEATURES, CONTINUOUS_9, load, work_dir, write_table
@@ -186,26 +186,27 @@ _CORR_COLS = [*AUDIO_FEATURES, "playcount"]
 def pairwise_correlations(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson r and pair count for each ordered pair of distinct columns, pairwise complete.
 
-    Built from Spark's covariance and deviation aggregates, which merge partial results
-    stably; a zero deviation or fewer than two rows gives null instead of an error.
+    One pass for the means and one for the centred pairwise moments; a zero deviation or
+    fewer than two rows gives null. The result has c·(c−1) rows.
     """
-    aggs = []
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa = F.when(both, F.col(a).cast("double"))
-        xb = F.when(both, F.col(b).cast("double"))
-        aggs += [F.count(xa).alias(f"n{i}"), F.covar_samp(xa, xb).alias(f"c{i}"),
-                 F.stddev_samp(xa).alias(f"sa{i}"), F.stddev_samp(xb).alias(f"sb{i}")]
-    wide = df.agg(*aggs)
-    structs = []
-    for i, (a, b) in enumerate(pairs):
-        r = F.try_divide(F.col(f"c{i}"), F.col(f"sa{i}") * F.col(f"sb{i}"))
-        r = F.when(F.col(f"n{i}") >= 2, clip(r, -1.0, 1.0))
-        for x, y in ((a, b), (b, a)):
-            structs.append(F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"),
-                                    F.col(f"n{i}").alias("n"), r.alias("r")))
-    return wide.select(F.explode(F.array(*structs)).alias("e")).select("e.*")
+    import math
+
+    mom = pairwise_moments(df, cols)
+    rows = []
+    for a, ca in enumerate(cols):
+        for b, cb in enumerate(cols):
+            if a == b:
+                continue
+            n = mom["n"][a, b]
+            r = None
+            if n >= 2:
+                cov = mom["sxy"][a, b] - mom["sx"][a, b] * mom["sy"][a, b] / n
+                va = mom["sxx"][a, b] - mom["sx"][a, b] ** 2 / n
+                vb = mom["syy"][a, b] - mom["sy"][a, b] ** 2 / n
+                if va > 0 and vb > 0:
+                    r = float(max(-1.0, min(1.0, cov / math.sqrt(va * vb))))
+            rows.append((ca, cb, int(round(n)), r))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, n bigint, r double")
 
 
 def audio_correlations(spark: SparkSession, base: str) -> DataFrame:
