@@ -49,7 +49,7 @@ FAMILY_CASE_SQL = """CASE WHEN tags IS NULL THEN 'unknown'
     OR contains(lower(tags), 'spiritual') THEN 'religious'
   ELSE 'other' END"""
 
-_FAMILY_PLAYS_SQL = f"""
+FAMILY_PLAYS_SQL = f"""
 WITH {CATALOGUE_CTE_SQL},
 h AS (SELECT DISTINCT * FROM history),
 p AS (
@@ -62,7 +62,7 @@ t AS (SELECT user_id, family AS top_genre FROM (
   WHERE r = 1)
 """
 
-USER_GENRE_PROFILE_SQL = _FAMILY_PLAYS_SQL + """
+USER_GENRE_PROFILE_SQL = FAMILY_PLAYS_SQL + """
 SELECT f.user_id, f.family,
   CASE WHEN u.total = 0 THEN 0.0 ELSE 100.0 * f.plays / u.total END AS share,
   t.top_genre, u.total::BIGINT AS total_playcount
@@ -70,7 +70,7 @@ FROM f JOIN u USING (user_id) JOIN t USING (user_id)
 WHERE f.plays > 0 OR f.family = t.top_genre
 """
 
-GENRE_PREFERENCE_MATRIX_SQL = _FAMILY_PLAYS_SQL + """
+GENRE_PREFERENCE_MATRIX_SQL = FAMILY_PLAYS_SQL + """
 SELECT u.user_id,
 """ + ",\n".join(
     f"  coalesce(max(CASE WHEN f.family = '{fam}' THEN CASE WHEN u.total = 0 THEN 0.0 ELSE 100.0 * f.plays / u.total END END), 0.0) AS {fam}"
@@ -79,7 +79,7 @@ SELECT u.user_id,
 FROM u JOIN f USING (user_id) GROUP BY u.user_id
 """
 
-USER_GENRE_DIVERSITY_SQL = _FAMILY_PLAYS_SQL + """
+USER_GENRE_DIVERSITY_SQL = FAMILY_PLAYS_SQL + """
 SELECT u.user_id,
   coalesce(sum(CASE WHEN u.total > 0 AND f.plays > 0 THEN -(f.plays / u.total) * log2(f.plays / u.total) END), 0.0) AS entropy,
   count(CASE WHEN 100.0 * f.plays > 5.0 * u.total THEN 1 END)::INTEGER AS genre_diversity
