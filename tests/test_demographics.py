@@ -34,6 +34,8 @@ def test_distribution_check_and_hours(spark, small):
     rows = D.demographic_distribution_check(spark, small).collect()
     assert len(rows) == 8
     assert abs(sum(r.actual_pct for r in rows if r.attribute == "age") - 100) < 1e-9
-    assert abs([r for r in rows if r.value == "Male"][0].expected_pct - 686 / 13) < 1e-12
+    # the mean of the 13 gender priors: Male 636 / 13, Female 664 / 13
+    assert abs([r for r in rows if r.value == "Male"][0].expected_pct - 636 / 13) < 1e-12
+    assert abs([r for r in rows if r.value == "Female"][0].expected_pct - 664 / 13) < 1e-12
     hours = D.impute_monthly_hours(spark, small).toPandas().monthly_hours.dropna()
     assert len(hours) > 0 and hours.between(5, 60).all()
