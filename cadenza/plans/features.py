@@ -78,7 +78,8 @@ def tfidf(rows: DataFrame, text_col: str, terms: int = 300, stop_words: list[str
 
     The vocabulary is the ``terms`` tokens with the largest total count over all rows.
     """
-    stop = F.array(*[F.lit(w) for w in (ENGLISH_STOP_WORDS if stop_words is None else stop_words)])
+    words = ENGLISH_STOP_WORDS if stop_words is None else stop_words
+    stop = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
     per_text = rows.groupBy(text_col).agg(F.count("*").alias("n_rows"))
     n_docs = rows.count()
     toks = per_text.select(text_col, "n_rows", F.explode(F.array_except(
