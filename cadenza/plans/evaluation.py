@@ -13,7 +13,7 @@ from cadenza.functions.bands import age_band
 from cadenza.operators import metrics
 from cadenza.operators import recommend as rec
 from cadenza.operators.catalog import latest_listeners
-from cadenza.sources.tables import load
+from cadenza.sources.tables import load, materialize
 
 EVAL_CUTOFF = "2024-11-01"
 
@@ -138,7 +138,8 @@ def cohort_metrics(spark: SparkSession, base: str, batch_size: int = 64, seed: i
     when missing). Users fall into ceil(users / batch_size) batches by a keyed hash; the
     'batch_mean' row averages the per-batch means, as validation over batches does.
     """
-    per_user = per_user_recommendation_metrics(load(spark, base, "history"))
+    # Written once: segments, the user count and the batches all read it.
+    per_user = materialize(per_user_recommendation_metrics(load(spark, base, "history")), "cohort_metrics")
     people = latest_listeners(load(spark, base, "listeners"))
     tagged = per_user.join(people.select("user_id", "age", "gender", "region"), "user_id", "left")
     unknown = F.lit("unknown")

@@ -24,7 +24,7 @@ from cadenza.functions.ids import clip, keyed_uniform, round_half_even
 from cadenza.operators.ids import global_positions
 from cadenza.operators.regression import RidgeModel, choose_alpha, fit_ridge, moments, predict
 from cadenza.plans.features import VECTOR_SIZE, load_vectors, tfidf, token_embeddings
-from cadenza.sources.tables import AUDIO_11, CONTINUOUS_9, UNIT_7, load, work_dir, write_table
+from cadenza.sources.tables import AUDIO_11, CONTINUOUS_9, UNIT_7, load, materialize, work_dir, write_table
 
 # --- preprocessing -------------------------------------------------------------------------
 
@@ -195,6 +195,8 @@ def audio_feature_training(spark: SparkSession, base: str, out: str | None = Non
     rows = modelling_rows(load(spark, base, "tracks"), seed)
     n_test = math.ceil(test * rows.count())
     feats, names = text_predictors(rows, word_vectors_or_none(spark, base))
+    # Written once: the moment pass and the held-out predictions both read it.
+    feats = materialize(feats.select("pos", "features", *AUDIO_11), "audio_features")
     group = F.when(F.col("pos") < n_test, F.lit(-1)).otherwise(F.col("pos") % CV_FOLDS)
     split = feats.withColumn("__group", group.cast("int"))
     p = len(names)
@@ -223,6 +225,8 @@ def cross_validated_predictions(spark: SparkSession, base: str, folds: int = CV_
     """
     rows = modelling_rows(load(spark, base, "tracks"), seed).withColumn("__fold", (F.col("pos") % folds).cast("int"))
     feats, names = text_predictors(rows, word_vectors_or_none(spark, base))
+    # Written once: the moment pass and the out-of-fold predictions both read it.
+    feats = materialize(feats.select("__fold", "features", *AUDIO_11), "audio_features")
     p = len(names)
     mats = moments(feats, "features", p, AUDIO_11, group="__fold")
     total = sum(mats.values())
