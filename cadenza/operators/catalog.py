@@ -35,8 +35,13 @@ def catalogue_view(tracks: DataFrame) -> DataFrame:
 
 
 def distinct_history(history: DataFrame) -> DataFrame:
-    """History with exact repeated rows counted once."""
-    return history.dropDuplicates()
+    """History with exact repeated rows counted once, hash-partitioned by (user_id, track_id).
+
+    Partitioning on the pair satisfies both the de-duplication and any later per-pair
+    aggregate, so the two share one shuffle of the history instead of two. No pair is
+    hot, so the partitions stay even when one track holds a tenth of the rows.
+    """
+    return history.repartition("user_id", "track_id").dropDuplicates()
 
 
 def enrich_history(history: DataFrame, catalogue: DataFrame,

@@ -255,11 +255,18 @@ def consensus_features(spark: SparkSession, base: str, model_dir: str | None = N
     return ranked.select(F.row_number().over(order).alias("rank"), "feature", "votes")
 
 
+def chart_tag_text(chart: DataFrame) -> Column:
+    """Tag text of a chart row: its genre list, the lower-cased main genre, then the first, second and
+    third genres unless missing or 'Unknown'."""
+    extra = [F.when(F.col(c).isNotNull() & (F.col(c) != "Unknown"), F.lower(F.col(c)))
+             for c in ("first_genre", "second_genre", "third_genre")]
+    return F.concat_ws(" ", text.normalize_text(F.col("genres")), F.lower(F.col("main_genre")), *extra)
+
+
 def scoring_rows(chart: DataFrame) -> DataFrame:
     """Chart rows with artist, name and genre text resolved for prediction."""
     artist, name = text.split_artist_title(F.col("artist_and_title"), F.col("artist"))
-    return chart.select("row_no", artist.alias("artist"), name.alias("name"),
-                        F.coalesce(F.col("genres"), F.lit("")).alias("tags"))
+    return chart.select("row_no", artist.alias("artist"), name.alias("name"), chart_tag_text(chart).alias("tags"))
 
 
 def score_audio(rows: DataFrame, model: RidgeModel, vectors: DataFrame | None) -> DataFrame:

@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.ids import sha256_hex
 from cadenza.operators import cleaning
-from cadenza.operators.catalog import catalogue_view, latest_listeners
+from cadenza.operators.catalog import catalogue_view, distinct_history, latest_listeners
 from cadenza.plans.cleaning import pseudonymize
 from cadenza.plans.taste import CATALOGUE_CTE_SQL
 from cadenza.sources.tables import AUDIO_FEATURES, SCHEMAS, UNIT_7, load, work_dir, write_table
 
 TRACK_COLUMNS = [f.name for f in SCHEMAS["tracks"].fields]
 
-# Row checks of the catalogue: (check name, condition that holds for a valid row).
+
 def track_checks() -> list[tuple[str, Column]]:
+    """Row checks of the catalogue: (check name, condition that holds for a valid row)."""
     checks = [(f"{c}_in_unit_range", F.col(c).isNull() | F.col(c).between(0.0, 1.0)) for c in UNIT_7]
     checks += [
         ("tempo_positive", F.col("tempo").isNull() | (F.col("tempo") > 0)),
@@ -100,7 +101,7 @@ WIDE_COLUMNS = ["track_id", "user_id", "playcount", *WIDE_TRACK_COLUMNS, *WIDE_L
 
 def complete_dataset(history: DataFrame, tracks: DataFrame, listeners: DataFrame) -> DataFrame:
     """Summed plays per (track, user) with catalogue attributes (left) and the latest profile (inner)."""
-    pairs = (history.dropDuplicates()
+    pairs = (distinct_history(history)
              .groupBy("track_id", "user_id").agg(F.sum("playcount").alias("playcount")))
     catalogue = catalogue_view(tracks).select("track_id", *WIDE_TRACK_COLUMNS)
     people = latest_listeners(listeners).select("user_id", *WIDE_LISTENER_COLUMNS)
@@ -112,17 +113,23 @@ def user_bucket(user_id: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(user_id), F.lit(buckets)).cast("int")
 
 
-def build_complete_dataset(spark: SparkSession, base: str, out: str | None = None, buckets: int = 64) -> DataFrame:
-    """Wide user-track table, written in ``buckets`` user folders, each sorted by user_id.
+def build_complete_dataset(spark: SparkSession, base: str, out: str | None = None, buckets: int = 64,
+                           files: int | None = None) -> DataFrame:
+    """Wide user-track table, written in ``buckets`` user folders, each file sorted by user_id.
 
     Folders are a fixed number of hash buckets rather than one per user, so the folder count
-    does not grow with the users; sorting inside a folder gives row-group statistics that
-    let a single-user read skip most of the folder.
+    does not grow with the users. Rows are range-partitioned on (bucket, user, track) into
+    ``files`` tasks (the shuffle partition count by default), so the write is as parallel
+    as any shuffle, a bucket spreads over several files, and even a user with a large share
+    of the rows is split; sorted files give row-group statistics that let a single-user
+    read skip most of its folder.
     """
     out = out or work_dir(spark, "complete_dataset")
+    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     wide = complete_dataset(load(spark, base, "history"), load(spark, base, "tracks"), load(spark, base, "listeners"))
     bucketed = (wide.withColumn("user_bucket", user_bucket(F.col("user_id"), buckets))
-                .repartition("user_bucket").sortWithinPartitions("user_id", "track_id"))
+                .repartitionByRange(files, "user_bucket", "user_id", "track_id")
+                .sortWithinPartitions("user_bucket", "user_id", "track_id"))
     path = write_table(bucketed, f"{out}/wide", partition_by=["user_bucket"])
     return spark.read.parquet(path).select(*WIDE_COLUMNS)
 

@@ -90,3 +90,14 @@ def test_attribute_classifiers(spark, small):
     seen = {r[0] for r in duck(small, "SELECT DISTINCT time_signature FROM tracks WHERE time_signature IS NOT NULL")}
     for r in rows:
         assert 0 <= r.key <= 11 and r.mode in (0, 1) and r.time_signature in seen
+
+
+def test_chart_tag_text(spark):
+    # made-up chart rows
+    rows = [(1, "['pop', 'dance pop']", "Pop", "pop", "dance pop", None),
+            (2, None, "Unknown", "Unknown", None, None)]
+    df = spark.createDataFrame(rows, "row_no long, genres string, main_genre string, first_genre string, "
+                                     "second_genre string, third_genre string")
+    got = {r.row_no: r.t for r in df.select("row_no", M.chart_tag_text(df).alias("t")).collect()}
+    assert got[1].split() == ["pop", "dance", "pop", "pop", "pop", "dance", "pop"]
+    assert got[2].split() == ["unknown"]
