@@ -23,7 +23,8 @@ from cadenza.functions.bands import music_age
 from cadenza.functions.ids import clip, keyed_uniform, round_half_even
 from cadenza.operators.ids import global_positions
 from cadenza.operators.regression import RidgeModel, choose_alpha, fit_ridge, moments, predict
-from cadenza.plans.features import VECTOR_SIZE, load_vectors, tfidf, token_embeddings
+from cadenza.plans.features import VECTOR_SIZE, load_vectors, tag_vocabulary, tfidf, token_embeddings
+from cadenza.plans.profile import tag_pieces
 from cadenza.sources.tables import AUDIO_11, CONTINUOUS_9, UNIT_7, load, materialize, work_dir, write_table
 
 # --- preprocessing -------------------------------------------------------------------------
@@ -361,3 +362,50 @@ def attribute_classifiers(spark: SparkSession, base: str, seed: int = 42) -> Dat
         out = scored.select(*keep, F.element_at(mapping, F.col("__pred").cast("int") + 1).alias(target))
         keep = keep + [target]
     return out.select("music_id", "key", "mode", "time_signature")
+
+# --- attribute regressors ------------------------------------------------------------------
+
+ARTIST_STAT_COLUMNS = ["danceability", "energy", "loudness", "tempo"]
+TOP_TAGS = 50
+
+
+def artist_stats(tracks: DataFrame) -> DataFrame:
+    """Per lower-cased artist: mean and sample std of danceability, energy, loudness and tempo."""
+    aggs = []
+    for c in ARTIST_STAT_COLUMNS:
+        aggs += [F.avg(c).alias(f"{c}_mean"), F.stddev_samp(c).alias(f"{c}_std")]
+    return tracks.where(F.col("artist").isNotNull()).groupBy(F.lower(F.col("artist")).alias("__artist")).agg(*aggs)
+
+
+def _regressor_inputs(rows: DataFrame, stats: DataFrame, vocabulary: list[str], pieces: Column) -> DataFrame:
+    """``rows`` with ``features``: artist statistics (−1 when missing) then whole-tag flags over ``vocabulary``."""
+    stat_cols = [f"{c}_{s}" for c in ARTIST_STAT_COLUMNS for s in ("mean", "std")]
+    have = F.array_distinct(F.coalesce(F.transform(pieces, lambda p: F.lower(p)), F.array().cast("array<string>")))
+    flags = [F.array_contains(have, F.lit(t)).cast("double") for t in vocabulary]
+    joined = rows.withColumn("__have", have).join(stats, "__artist", "left")
+    feats = F.array(*[F.coalesce(F.col(c), F.lit(-1.0)) for c in stat_cols],
+                    *[F.coalesce(f, F.lit(0.0)) for f in flags])
+    return joined.select(*rows.columns, feats.alias("features"))
+
+
+def attribute_regressors(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """The 9 continuous audio features of each chart song, estimated from its artist's catalogue statistics
+    and its genre tags by ridge models fitted on the catalogue (targets mean-filled, penalties by 5-fold CV)."""
+    tracks = load(spark, base, "tracks").dropDuplicates()
+    stats = artist_stats(tracks)
+    vocabulary = sorted({t.lower() for t in tag_vocabulary(tracks, TOP_TAGS)})
+    means = tracks.agg(*[F.avg(c).alias(c) for c in CONTINUOUS_9]).first()
+    train = tracks.select(F.lower(F.col("artist")).alias("__artist"), F.col("tags"),
+                          *[F.coalesce(F.col(c), F.lit(means[c])).alias(c) for c in CONTINUOUS_9],
+                          F.pmod(F.xxhash64(F.lit(seed), "track_id", "name"), F.lit(CV_FOLDS)).cast("int").alias("__fold"))
+    feats = _regressor_inputs(train, stats, vocabulary, tag_pieces(F.col("tags")))
+    p = len(ARTIST_STAT_COLUMNS) * 2 + len(vocabulary)
+    folds = moments(feats, "features", p, CONTINUOUS_9, group="__fold")
+    model = fit_ridge(sum(folds.values()), p, CONTINUOUS_9, choose_alpha(folds, p, CONTINUOUS_9))
+    chart = load(spark, base, "chart")
+    artist, _ = text.split_artist_title(F.col("artist_and_title"), F.col("artist"))
+    listed = F.regexp_extract_all(F.coalesce(F.col("genres"), F.lit("")), F.lit(r"'([^']*)'"), 1)
+    rows = chart.select("row_no", F.lower(artist).alias("__artist"), listed.alias("__genres"))
+    scored = predict(_regressor_inputs(rows, stats, vocabulary, F.col("__genres")), model.table(spark), "features",
+                     F.lit(0), CONTINUOUS_9)
+    return scored.select("row_no", *CONTINUOUS_9)

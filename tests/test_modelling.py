@@ -101,3 +101,11 @@ def test_chart_tag_text(spark):
     got = {r.row_no: r.t for r in df.select("row_no", M.chart_tag_text(df).alias("t")).collect()}
     assert got[1].split() == ["pop", "dance", "pop", "pop", "pop", "dance", "pop"]
     assert got[2].split() == ["unknown"]
+
+
+def test_attribute_regressors(spark, small):
+    rows = M.attribute_regressors(spark, small).collect()
+    assert len(rows) == duck(small, "SELECT count(*) FROM chart")[0][0]
+    assert all(r[c] is not None for r in rows for c in M.CONTINUOUS_9)
+    mean_energy = np.mean([r.energy for r in rows])
+    assert 0.0 < mean_energy < 1.0
