@@ -8,6 +8,8 @@ runs, as every iteration rescans it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -33,17 +35,23 @@ def assemble(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame
 
 
 def best_kmeans(features: DataFrame, k: int, starts: int = 10, seed: int = 42, max_iter: int = 20,
-                col: str = "features") -> KMeansModel:
-    """The k-means model with the lowest within-cluster sum of squares over ``starts`` seeds."""
+                col: str = "features", parallelism: int = 4) -> KMeansModel:
+    """The k-means model with the lowest within-cluster sum of squares over ``starts`` seeds.
+
+    Starts are independent fits, submitted from ``parallelism`` driver threads at once (as
+    MLlib's cross-validation does), so their small jobs share the executors instead of
+    queueing. The winner does not depend on the order in which fits finish: ties in cost
+    go to the lower start.
+    """
     data = features.select(col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        best = None
-        for s in range(starts):
+        def fit(s: int):
             model = KMeans(k=k, seed=seed + s, maxIter=max_iter, featuresCol=col).fit(data)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, model)
-        return best[1]
+            return model.summary.trainingCost, s, model
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, starts))) as pool:
+            results = list(pool.map(fit, range(starts)))
+        return min(results, key=lambda r: (r[0], r[1]))[2]
     finally:
         data.unpersist()
 
