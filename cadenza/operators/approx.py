@@ -68,7 +68,10 @@ def approx_neighbours(vectors: DataFrame, k: int = 6, tables: int = 8, bits: int
                       seed: int = 42) -> DataFrame:
     """(qkey, rank, ckey, score) for each ``key`` of ``vectors`` (key, vec of unit vectors): k approximate
     nearest others by dot product, each score exact."""
-    dim = len(vectors.select("vec").first()[0])
+    first = vectors.select("vec").first()
+    if first is None:
+        return vectors.sparkSession.createDataFrame([], "qkey string, rank int, ckey string, score double")
+    dim = len(first[0])
     rng = np.random.default_rng(seed)
     planes = rng.normal(size=(tables, bits + 1, dim))
     keyed = vectors.select("key", "vec").mapInPandas(

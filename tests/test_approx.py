@@ -37,3 +37,8 @@ def test_hot_vector_still_gives_k_each(spark):
     counts = out.groupBy("qkey").agg(F.count("*").alias("n"), F.countDistinct("ckey").alias("d")).collect()
     assert len(counts) == 600 and all(r.n == 6 and r.d == 6 for r in counts)
     assert out.where(F.col("qkey") == F.col("ckey")).count() == 0
+
+
+def test_empty_input_gives_no_rows(spark):
+    empty = spark.createDataFrame([], "key string, vec array<double>")
+    assert approx_neighbours(empty).count() == 0
