@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,32 +144,20 @@ def publish_dataset(df: DataFrame, path: str, job: str, version: str, arguments:
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
-    """Shared folder for a job's tables: under ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+    """A new folder for one run of ``job``, under ``spark.checkpoint.dir`` or the context's checkpoint dir.
 
-    When neither is set and Spark runs in local mode, a fresh folder is made and registered
-    as the checkpoint dir; on a cluster the setting is required.
+    Every call names another folder, so runs never overwrite each other. When neither setting
+    is there and Spark runs in local mode, a temporary folder is made and registered as the
+    checkpoint dir; on a cluster the setting is required.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
         base = tempfile.mkdtemp(prefix="cadenza-")
         spark.sparkContext.setCheckpointDir(base)
         spark.conf.set("spark.checkpoint.dir", base)
-    base = base.rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = f"{base}/{job}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_dir(spark, "checkpoints"))
+    return f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -207,13 +195,30 @@ def write_next_version(df: DataFrame, path: str) -> str:
     return target
 
 
-def materialize(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` once as Parquet under the shared work folder and read it back, cutting lineage.
+class RunTables:
+    """Intermediate tables of one run, written to a new shared folder and read back.
 
-    Unlike ``checkpoint()`` on an uncached plan, the plan runs once; a lost executor
-    re-reads the written files instead of recomputing the lineage.
+    A written table cuts the lineage: its plan runs once, and a lost executor costs a re-read.
+    ``drop`` removes tables that this object wrote, once nothing reads them any more.
     """
-    import uuid as _uuid
-    path = f"{work_dir(df.sparkSession, job)}/{_uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark, self.path, self._written = spark, work_dir(spark, job), set()
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.path}/{name}"
+        df.write.parquet(path)
+        self._written.add(name)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            if name in self._written:
+                fs, path = _fs(self.spark, f"{self.path}/{name}")
+                fs.delete(path, True)
+                self._written.discard(name)
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once under the shared work folder and read it back (one table of :class:`RunTables`)."""
+    return RunTables(df.sparkSession, job).write(df, "table")
