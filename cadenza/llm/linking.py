@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -72,7 +73,8 @@ def components(links: DataFrame, run: RunTables, most_rounds: int = 60) -> DataF
     grows with the logarithm of the nodes, whatever the shape. No step gathers the neighbours of a node: their least is
     a combined aggregate, so hubs are harmless.
     """
-    left, moves = run.write(links.where("a != b").distinct(), "links0"), None
+    tag = uuid.uuid4().hex[:8]
+    left, moves = run.write(links.where("a != b").distinct(), f"{tag}-links0"), None
     for step in range(most_rounds):
         if left.isEmpty():
             break
@@ -80,16 +82,16 @@ def components(links: DataFrame, run: RunTables, most_rounds: int = 60) -> DataF
         ranked = lambda c, s=step: F.struct((F.xxhash64(F.lit(s), c) if s else F.col(c)).alias("rank"), F.col(c).alias("node"))
         to = both.groupBy("a").agg(F.min(ranked("b")).alias("best")).select(
             F.col("a").alias("node"), F.least("best", ranked("a"))["node"].alias("to"))
-        to = run.write(to, f"moves{step}")
+        to = run.write(to, f"{tag}-moves{step}")
         moved = (left.join(to.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
                  .join(to.select(F.col("node").alias("b"), F.col("to").alias("y")), "b"))
         left = run.write(moved.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(),
-                         f"links{step + 1}")
+                         f"{tag}-links{step + 1}")
         if moves is None:
             moves = to
         else:
             moves = run.write(moves.join(to.select(F.col("node").alias("to"), F.col("to").alias("next")), "to", "left")
-                              .select("node", F.coalesce("next", "to").alias("to")), f"moved{step}")
+                              .select("node", F.coalesce("next", "to").alias("to")), f"{tag}-moved{step}")
     else:
         raise RuntimeError(f"components did not settle in {most_rounds} rounds")
     if moves is None:

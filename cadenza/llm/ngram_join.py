@@ -37,7 +37,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 class Shingler:
     """Sorted distinct 64-bit hashes of the word shingles of a text, letters A-Z in lower case."""
 
-    def __init__(self, words: int = 5, block: int = 1 << 20) -> None:
+    def __init__(self, words: int = 5, block: int = 1 << 18) -> None:
         rng = np.random.default_rng(7)
         self.words, self.block = words, block
         self.letters = rng.integers(1, 1 << 63, 256, dtype=_U)
@@ -128,7 +128,7 @@ def candidate_pairs(sizes: np.ndarray, points: list[np.ndarray]) -> tuple[np.nda
     return np.concatenate([x for x, _ in found]), np.concatenate([y for _, y in found])
 
 
-def frequent_shingles(texts: DataFrame, share: float, block: int = 2_000_000) -> tuple[np.ndarray, np.ndarray]:
+def frequent_shingles(texts: DataFrame, share: float, block: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of shingles that at least ``share`` of all documents have, and a document that has each.
 
     A shingle with that share of all documents has it in some block of documents too, so every block only reports
@@ -205,10 +205,13 @@ def _partnered(batches) -> Iterator:
 
 
 def _verified(batches) -> Iterator:
-    """Links (a, b) that join all documents of each set whose full shingle sets are similar, directly or in steps."""
+    """Links (a, b) that join all documents of each set whose full shingle sets are similar, directly or in steps.
+
+    Documents with one ``label`` are known to be joined already."""
     import pyarrow as pa
+    shingler = Shingler()
     for group in runs(batches, 3):
-        sets = [np.frombuffer(x, _U) for x in group["shingles"].to_pylist()]
+        sets = [shingler(x.as_py()) for x in group["text"]]
         ids, part, across = group["member"].to_numpy(), group["part"].to_numpy(), group["low"][0] != group["high"][0]
         sizes = np.array([len(s) for s in sets])
         a, b = candidate_pairs(sizes, [counted(s) for s in sets])
@@ -217,7 +220,8 @@ def _verified(batches) -> Iterator:
         a, b = np.minimum(a, b), np.maximum(a, b)
         order = np.lexsort((a, b))
         a, b = a[order], b[order]
-        root = np.arange(len(sets))
+        _, first, same = np.unique(group["label"].to_numpy(), return_index=True, return_inverse=True)
+        root = first[same]
         ends = np.append(np.flatnonzero(np.concatenate([[True], b[1:] != b[:-1]])), len(b)) if len(b) else [0]
         for i, j in zip(ends, ends[1:]):
             mine, left = b[i], a[i:j]
@@ -230,6 +234,12 @@ def _verified(batches) -> Iterator:
         yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], names=["a", "b"])
 
 
+def _links(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = texts.join(rows.select("member").distinct(), "member", "left_semi")
+    met = rows.join(wanted, "member").select("group", "low", "high", "part", "member", "label", "text")
+    return gathered(met).mapInArrow(_verified, "a long, b long")
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", share: float = 0.002, block: int = 4096) -> DataFrame:
     """(key, n_shingles, component_id) for each row of ``docs``, keys being integers.
 
@@ -260,16 +270,15 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     kept = run.write(gathered(near.select("group", "low", "high", "part", "member", "n", "point")).mapInArrow(
         _partnered, "group long, low int, high int, part int, member long"), "kept")
 
-    def sets(batches):
-        import pyarrow as pa
-        shingler = Shingler()
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([shingler(x.as_py() or "").tobytes() for x in batch.column(1)],
-                                                                        pa.binary())], names=["member", "shingles"])
-
-    wanted = known.join(kept.select("member").distinct(), "member", "left_semi").mapInArrow(sets, "member long, shingles binary")
-    met = kept.join(wanted, "member").select("group", "low", "high", "part", "member", "shingles")
-    links = gathered(met).mapInArrow(_verified, "a long, b long")
+    # Each document is first compared under its least leader only. Most sets are then joined throughout, and
+    # just those that still hold several components need their texts again.
+    main = kept.join(kept.groupBy("member").agg(F.min("group").alias("group")), ["member", "group"]).withColumn("label", F.col("member"))
+    joined = run.write(_links(main, known), "joined")
+    labels = components(joined, run).select(F.col("node").alias("member"), F.col("component_id").alias("label"))
+    named = kept.join(labels, "member", "left").withColumn("label", F.coalesce("label", "member"))
+    sets = ["group", "low", "high"]
+    open_sets = named.groupBy(sets).agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select(sets)
+    links = joined.unionByName(_links(named.join(open_sets, sets), known))
     found = components(links.unionByName(copies.select(F.col("member").alias("a"), F.col("first").alias("b"))), run)
     return (points.join(found.withColumnRenamed("node", "member"), "member", "left")
             .select(F.col("member").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "member").alias("component_id")))
