@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.llm.pieces import safe_pieces
+from cadenza.llm.pieces import safe_pieces, small_batches
 from cadenza.sources.tables import table_path
 
 # How the text is split before merging: contractions, words, numbers, other symbols, white space.
@@ -34,6 +34,7 @@ def encode(docs: DataFrame, ranks_file: str, text: str = "text", tokens: str = "
     Long texts are encoded in pieces cut at safe boundaries. A null text counts as empty and gets an
     empty list. Other columns are kept; one named like ``tokens`` is replaced.
     """
+    small_batches(docs.sparkSession)
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
     kept = [c for c in docs.columns if c not in (text, tokens)]
     schema = T.StructType([docs.schema[c] for c in kept] + [T.StructField(tokens, T.ArrayType(T.IntegerType(), False))])
@@ -59,6 +60,7 @@ def decode(rows: DataFrame, ranks_file: str, tokens: str = "tokens", decoded: st
 
     Bytes, not text, because a list cut out of a longer one may end inside a character.
     """
+    small_batches(rows.sparkSession)
     ranks = rows.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
     kept = [c for c in rows.columns if c != decoded]
     at = kept.index(tokens)

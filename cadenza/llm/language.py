@@ -4,7 +4,7 @@ A text is the average of the embeddings of its hashed character n-grams (1 to 4
 marked), and a linear softmax on that average names the language. Averaging and the linear
 layer commute, so for prediction each n-gram has one small row of language scores, and a
 whole text of any length costs one table look-up for each n-gram. Scores are calibrated on labelled texts kept out
-of training, which also set the confidence below which a text is rejected.
+of training, so the confidence below which a text is rejected means what it says.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadenza.llm.pieces import small_batches
 from cadenza.sources.tables import table_path
 
 BUCKETS = 1 << 16
@@ -48,13 +49,16 @@ def subwords(text: str, letters: np.ndarray) -> tuple[np.ndarray, int]:
 @dataclass
 class LanguageModel:
     """``table``: a row of language scores for each n-gram bucket; ``sharpness`` scales them to calibrated
-    probabilities; texts whose best probability is below ``least`` are rejected."""
+    probabilities; texts whose best probability is below ``least`` are rejected.
+
+    At 0.4, a rejected text would be named wrongly in three of five cases, while one that is half in one language and
+    half in another stays."""
 
     languages: list[str]
     table: np.ndarray
     bias: np.ndarray
     sharpness: float = 1.0
-    least: float = 0.0
+    least: float = 0.4
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         z = (self.table[grams].mean(0, dtype=np.float64) + self.bias) * self.sharpness
@@ -93,22 +97,15 @@ def train(texts: list[np.ndarray], labels: list[str], dims: int = 16, epochs: in
     return calibrate(model, [texts[i] for i in held], y[held]) if len(held) else model
 
 
-def calibrate(model: LanguageModel, texts: list[np.ndarray], y: np.ndarray, wrong: float = 0.5) -> LanguageModel:
-    """Choose the sharpness with the least log loss, then the highest confidence below which at least the
-    share ``wrong`` of the texts would be named wrongly: only those are worth rejecting."""
+def calibrate(model: LanguageModel, texts: list[np.ndarray], y: np.ndarray) -> LanguageModel:
+    """Choose the sharpness under which the probabilities of held-out texts have the least log loss."""
     scores = np.array([model.table[t].mean(0, dtype=np.float64) + model.bias for t in texts])
+    scores -= scores.max(1, keepdims=True)
+
+    def loss(sharp: float) -> float:
+        return float((np.log(np.exp(sharp * scores).sum(1)) - sharp * scores[np.arange(len(y)), y]).mean())
 
-    def probabilities(sharp: float) -> np.ndarray:
-        e = np.exp(sharp * (scores - scores.max(1, keepdims=True)))
-        return e / e.sum(1, keepdims=True)
-
-    rows = np.arange(len(y))
-    model.sharpness = float(min(np.geomspace(0.1, 30, 60), key=lambda s: -np.log(probabilities(s)[rows, y] + 1e-12).mean()))
-    p = probabilities(model.sharpness)
-    order = np.argsort(p.max(1), kind="stable")
-    errors = np.cumsum(p.argmax(1)[order] != y[order]) / np.arange(1, len(y) + 1)
-    bad = np.flatnonzero(errors >= wrong)
-    model.least = float(np.nextafter(p.max(1)[order][bad[-1]], 1)) if len(bad) else 0.0
+    model.sharpness = float(min(np.geomspace(0.1, 30, 60), key=loss))
     return model
 
 
@@ -118,6 +115,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = 400, spans: int
     Each sampled row gives its whole text (n-grams drawn evenly when it has over 2,000) and ``spans`` short pieces,
     so that short texts are learned too.
     """
+    small_batches(labelled.sparkSession)
     turn = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
     some = (labelled.where("lang is not null").select("doc_id", "lang").withColumn("n", F.row_number().over(turn))
             .where(F.col("n") <= per_language).select("doc_id"))

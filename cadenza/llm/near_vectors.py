@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.llm.linking import components, gathered, local_roots, pair_blocks, runs
+from cadenza.llm.pieces import small_batches
 from cadenza.sources.tables import RunTables, table_path
 
 
@@ -35,6 +36,7 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     or hold null or non-finite components link with nothing, nor do vectors of different lengths. Of rows that repeat
     a key, the least vector counts. Other columns are dropped; an empty table gives an empty result.
     """
+    small_batches(vectors.sparkSession)
     spark, run = vectors.sparkSession, RunTables(vectors.sparkSession, "near_vectors")
     single = vectors.schema[vector].dataType.elementType == T.FloatType()
     rows = vectors.groupBy(F.col(key).cast("long").alias("member")).agg(F.min(vector).alias("v"))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.linking import components, gathered, pair_blocks, runs
+from cadenza.llm.pieces import small_batches
 from cadenza.sources.tables import RunTables, table_path
 
 _U = np.uint64
@@ -128,7 +129,7 @@ def candidate_pairs(sizes: np.ndarray, points: list[np.ndarray]) -> tuple[np.nda
     return np.concatenate([x for x, _ in found]), np.concatenate([y for _, y in found])
 
 
-def frequent_shingles(texts: DataFrame, share: float, block: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
+def frequent_shingles(texts: DataFrame, share: float, block: int = 500_000) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of shingles that at least ``share`` of all documents have, and a document that has each.
 
     A shingle with that share of all documents has it in some block of documents too, so every block only reports
@@ -249,6 +250,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     words have an empty set and link with nothing. Rows that repeat a key are given each and linked together
     with all that either links to; rows with a null key link with nothing. Other columns are dropped.
     """
+    small_batches(docs.sparkSession)
     run = RunTables(docs.sparkSession, "ngram_join")
     texts = docs.select(F.col(key).cast("long").alias("member"), F.col(text).alias("text"))
     known = texts.where("member is not null")

@@ -10,9 +10,21 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 
+from pyspark.sql import SparkSession
+
+_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CUT = re.compile(r"(?<=\S)[ \n]")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand whole texts to Python a few megabytes at a time, unless the session sets a batch size of its own.
+
+    Tasks hold several copies of a batch, and Spark's 64 MB are meant for rows of numbers.
+    """
+    if spark.conf.get(_BATCH, None) is None:
+        spark.conf.set(_BATCH, str(4 << 20))
+
+
 def safe_pieces(text: str, size: int) -> Iterator[str]:
     """``text`` in pieces of ``size`` characters or more, cut only at safe places (a text without any stays whole)."""
     start = 0

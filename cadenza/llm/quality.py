@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadenza.llm.pieces import small_batches
 from cadenza.sources.tables import table_path
 
 GRAMS = 2048
@@ -76,6 +77,7 @@ def fit_quality_model(labelled: DataFrame, per_label: int = 2000, dims: int = 48
 
     The sample doesn't depend on how the table is partitioned. A vote counts for the rows that its text stands for.
     """
+    small_batches(labelled.sparkSession)
     known = labelled.where("quality in (0, 1)")
     counts = dict(known.groupBy("quality").count().collect())
     if not counts:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.llm.pieces import small_batches
 from cadenza.sources.tables import RunTables, table_path
 
 
@@ -50,6 +51,7 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 42, block_rows:
     columns of those names. An empty table stays empty. Write the result partitioned by ``shard`` and
     sorted by ``slot`` to get the shard files.
     """
+    small_batches(df.sparkSession)
     df = _reproducible(df.drop("shard", "slot"))
     counts = dict(df.groupBy(F.spark_partition_id().alias("p")).count().collect())
     held = sorted(counts)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.pieces import balanced
+from cadenza.llm.pieces import balanced, small_batches
 from cadenza.sources.tables import table_path
 
 
@@ -20,6 +20,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     ``piece_chars`` in pieces cut at safe boundaries, so neither many short nor a few huge texts hold up
     a task. A null text counts as empty (0 bytes, 0 tokens); repeated rows are counted each; other columns are dropped.
     """
+    small_batches(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
