@@ -72,19 +72,18 @@ class QualityModel:
         return np.where(features.any(1), out, self.share)
 
 
-def fit_quality_model(labelled: DataFrame, per_label: int = 2000, dims: int = 48, seed: int = 42) -> QualityModel:
-    """Learn from ``labelled`` (doc_id, text, quality 0 or 1), at most ``per_label`` rows of each label.
+def fit_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = 1000, dims: int = 48, seed: int = 42) -> QualityModel:
+    """Learn from the texts of ``docs`` (doc_id, text) with ``labels`` (doc_id, quality 0 or 1), at most
+    ``per_label`` of each label.
 
-    The sample doesn't depend on how the table is partitioned. A vote counts for the rows that its text stands for.
+    The sample doesn't depend on how the tables are partitioned. A vote counts for the rows that its text stands for.
     """
-    small_batches(labelled.sparkSession)
-    known = labelled.where("quality in (0, 1)")
+    small_batches(docs.sparkSession)
+    known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
     counts = dict(known.groupBy("quality").count().collect())
-    if not counts:
-        raise ValueError("no labelled text to learn from")
     turn = Window.partitionBy("quality").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-    some = known.select("doc_id", "quality").withColumn("n", F.row_number().over(turn)).where(F.col("n") <= per_label)
-    rows = known.join(F.broadcast(some.select("doc_id")), "doc_id").select("quality", "text")
+    some = known.withColumn("n", F.row_number().over(turn)).where(F.col("n") <= per_label).drop("n")
+    rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("quality", "text")  # at most two samples
 
     def features(batches):
         import pyarrow as pa
@@ -95,6 +94,8 @@ def fit_quality_model(labelled: DataFrame, per_label: int = 2000, dims: int = 48
     table = rows.mapInArrow(features, "good int, features array<float>").toArrow()
     x = np.array(table["features"].combine_chunks().values, np.float32).reshape(-1, GRAMS + 2)
     good = table["good"].to_numpy().astype(float)
+    if not len(good):
+        raise ValueError("no labelled text to learn from")
     order = np.lexsort([*x[:, :8].T, good])  # tasks may end in any order
     x, good = x[order], good[order]
     rarity = np.log((1 + len(x)) / (1 + (x > 0).sum(0))) + 1
@@ -129,7 +130,7 @@ def _held_out() -> Column:
 def document_quality(spark: SparkSession, base: str, least: float = 0.3) -> DataFrame:
     """Quality of every document, learned from four fifths of the labelled ones; the rest can judge the result."""
     docs = spark.read.parquet(table_path(base, "documents")).select("doc_id", "text")
-    labels = spark.read.parquet(table_path(base, "labels")).select("doc_id", F.col("quality").cast("int").alias("quality"))
-    model = fit_quality_model(docs.where(~_held_out()).join(labels, "doc_id"))
+    labels = spark.read.parquet(table_path(base, "labels")).withColumn("quality", F.col("quality").cast("int"))
+    model = fit_quality_model(docs, labels.where(~_held_out()))
     return score_quality(docs, model).select("doc_id", _held_out().alias("held_out"), "score",
                                              (F.col("score") >= least).cast("int").alias("predicted"))

@@ -72,7 +72,7 @@ def _features(found: DataFrame, dictionary: list[str]) -> DataFrame:
                            outputCol="features").transform(hashed)
 
 
-def fit_secret_model(findings: DataFrame, per_label: int = 5000, words: int = 300, trees: int = 40, seed: int = 42) -> SecretModel:
+def fit_secret_model(findings: DataFrame, per_label: int = 1000, words: int = 300, trees: int = 40, seed: int = 42) -> SecretModel:
     """Train on ``findings`` (value, before, path, is_secret 0 or 1), at most ``per_label`` of each label.
 
     The dictionary is the ``words`` commonest longer words around them.
