@@ -93,7 +93,7 @@ def document_tokens(spark: SparkSession, base: str, ranks_file: str | None = Non
 def encode_documents(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """Training rows of ``docs``: token ids in place of the text, and whether decoding them gave the text back."""
     file = ranks_file or _default_ranks()
-    rows = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
-    return (decode(encode(rows, file), file)
-            .withColumn("round_trip", F.sha2("decoded", 256) == F.col("text_sha256"))
-            .withColumn("n_tokens", F.size("tokens")).drop("decoded", "text_sha256"))
+    rows = docs.withColumn("__sha", F.sha2(F.coalesce("text", F.lit("")), 256))
+    return (decode(encode(rows, file), file, decoded="__decoded")
+            .withColumn("round_trip", F.sha2("__decoded", 256) == F.col("__sha"))
+            .withColumn("n_tokens", F.size("tokens")).drop("__decoded", "__sha"))

@@ -113,7 +113,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = 400, spans: int
     """Train on at most ``per_language`` rows of each language in ``labelled`` (doc_id, text, lang).
 
     Each sampled row gives its whole text (n-grams drawn evenly when it has over 2,000) and ``spans`` short pieces,
-    so that short texts are learned too.
+    so that short texts are learned too. Without any labelled text, the model calls every language ``und``.
     """
     small_batches(labelled.sparkSession)
     turn = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
@@ -146,7 +146,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = 400, spans: int
     lists = found["grams"].combine_chunks()
     texts = [np.asarray(x.values) for x in lists]
     if not texts:
-        raise ValueError("no labelled text with letters to learn from")
+        return LanguageModel(["und"], np.zeros((BUCKETS, 1), np.float32), np.zeros(1))
     order = sorted(range(len(texts)), key=lambda i: (found["lang"][i].as_py(), texts[i].tobytes()))  # as tasks may end in any order
     return train([texts[i] for i in order], [found["lang"][i].as_py() for i in order], seed=seed)
 

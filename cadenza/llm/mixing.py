@@ -48,14 +48,13 @@ def min_cost_flow(arcs: list[tuple[object, object, int, int]], source: object, s
     for a, b, capacity, cost in arcs:
         for x, y, r, c in ((a, b, capacity, cost), (b, a, 0, -cost)):
             out.setdefault(x, []).append(len(ends))
-            out.setdefault(y, [])
             ends.append(y)
             room.append(r)
             price.append(c)
     while True:
         cost, via, queue = {source: 0}, {}, [source]
         for node in queue:  # grows while distances fall
-            for arc in out[node]:
+            for arc in out.get(node, ()):
                 if room[arc] > 0 and cost[node] + price[arc] < cost.get(ends[arc], float("inf")):
                     cost[ends[arc]], via[ends[arc]] = cost[node] + price[arc], arc
                     queue.append(ends[arc])
@@ -175,6 +174,6 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     A document without words is no cost to any quota and is left out.
     """
     sized, _, quotas = _weighed(docs)
-    taken = mix(sized, quotas).where("passes > 0 and size > 0").select(F.col("doc_id").alias("__id"), "passes").distinct()
+    taken = mix(sized, quotas).where("passes > 0 and size > 0").select(F.col("doc_id").alias("__id"), F.col("passes").alias("__passes")).distinct()
     met = docs.join(taken, docs.doc_id.eqNullSafe(taken["__id"]))
-    return met.withColumn("__pass", F.explode(F.sequence(F.lit(1), "passes"))).select(*docs.columns)
+    return met.withColumn("__pass", F.explode(F.sequence(F.lit(1), "__passes"))).select(*docs.columns)

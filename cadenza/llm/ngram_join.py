@@ -144,12 +144,10 @@ def frequent_shingles(texts: DataFrame, share: float, block: int = 500_000) -> t
             found = np.concatenate(held)
             owner = np.repeat(ids, [len(x) for x in held])
             order = np.lexsort((owner, found))
-            found, owner = found[order], owner[order]
-            first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
-            n = np.diff(np.append(first, len(found)))
+            found, first, n = np.unique(found[order], return_index=True, return_counts=True)
             often = n >= max(4, share / 2 * len(held))
-            return pa.RecordBatch.from_arrays([pa.array(found[first][often].view(np.int64)), pa.array(n[often]),
-                                               pa.array(owner[first][often])], names=["shingle", "n", "leader"])
+            return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often]),
+                                               pa.array(owner[order][first][often])], names=["shingle", "n", "leader"])
 
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -64,6 +64,8 @@ class QualityModel:
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Share of good votes among the nearest labelled texts; rows without features get the overall share."""
+        if not len(self.vectors):
+            return np.full(len(features), self.share)
         cosine = self.latent(features) @ self.vectors.T
         k = min(self.neighbours, cosine.shape[1])
         near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
@@ -77,6 +79,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = 1000,
     ``per_label`` of each label.
 
     The sample doesn't depend on how the tables are partitioned. A vote counts for the rows that its text stands for.
+    Without any labelled text, the model scores every text 0.5.
     """
     small_batches(docs.sparkSession)
     known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
@@ -95,7 +98,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = 1000,
     x = np.array(table["features"].combine_chunks().values, np.float32).reshape(-1, GRAMS + 2)
     good = table["good"].to_numpy().astype(float)
     if not len(good):
-        raise ValueError("no labelled text to learn from")
+        return QualityModel(np.zeros((GRAMS + 2, 1), np.float32), np.zeros((0, 1), np.float32), good, good, 0.5)
     order = np.lexsort([*x[:, :8].T, good])  # tasks may end in any order
     x, good = x[order], good[order]
     rarity = np.log((1 + len(x)) / (1 + (x > 0).sum(0))) + 1

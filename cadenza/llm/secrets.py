@@ -48,10 +48,11 @@ def _words(text: Column) -> Column:
 
 @dataclass
 class SecretModel:
-    """A trained forest and the dictionary that its coverage feature uses."""
+    """A trained forest and the dictionary that its coverage feature uses; without a forest, every candidate scores ``always``."""
 
-    forest: RandomForestClassificationModel
+    forest: RandomForestClassificationModel | None
     dictionary: list[str]
+    always: float = 1.0
 
 
 def _features(found: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -75,10 +76,14 @@ def _features(found: DataFrame, dictionary: list[str]) -> DataFrame:
 def fit_secret_model(findings: DataFrame, per_label: int = 1000, words: int = 300, trees: int = 40, seed: int = 42) -> SecretModel:
     """Train on ``findings`` (value, before, path, is_secret 0 or 1), at most ``per_label`` of each label.
 
-    The dictionary is the ``words`` commonest longer words around them.
+    The dictionary is the ``words`` commonest longer words around them. Findings of one label only make that label the
+    answer for all; without findings no candidate is ruled out.
     """
     turn = Window.partitionBy("is_secret").orderBy(F.xxhash64(F.lit(seed), "value", "before"), "value")
     some = findings.where("value is not null and is_secret in (0, 1)").withColumn("n", F.row_number().over(turn)).where(F.col("n") <= per_label)
+    labels = [r[0] for r in some.select("is_secret").distinct().collect()]
+    if len(labels) < 2:
+        return SecretModel(None, [], float(labels[0]) if labels else 1.0)
     common = (some.select(F.explode(_words(F.col("before"))).alias("word")).where(F.length("word") >= 4)
               .groupBy("word").count().orderBy(F.desc("count"), "word").limit(words))
     dictionary = [r.word for r in common.collect()]
@@ -92,7 +97,8 @@ def scan(docs: DataFrame, model: SecretModel, key: str = "doc_id", text: str = "
 
     ``score`` is the forest's probability that it is a secret, ``is_secret`` whether that reaches ``least``.
     """
-    judged = model.forest.transform(_features(candidates(docs, key, text, path), model.dictionary))
-    score = vector_to_array("probability")[1]
+    judged, score = candidates(docs, key, text, path), F.lit(model.always)
+    if model.forest:
+        judged, score = model.forest.transform(_features(judged, model.dictionary)), vector_to_array("probability")[1]
     return judged.select(key, F.col("start").cast("long").alias("start"), F.length("value").alias("length"),
                          score.alias("score"), (score >= least).alias("is_secret"))
