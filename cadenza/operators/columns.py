@@ -7,7 +7,7 @@ it fuses into whatever stage it lands in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,8 +25,11 @@ def conform_columns(df: DataFrame, drop: tuple[str, ...] = (), rename: dict[str,
         name = rename.get(c, c)
         if strip_prefix and name.startswith(strip_prefix) and c not in rename:
             name = name[len(strip_prefix):]
-        out.append(F.col(f"`{c}`").alias(name))
-    return df.select(*out)
+        out.append((c, name))
+    names = [name for _, name in out]
+    if len(set(names)) < len(names):
+        raise ValueError(f"columns would share a name: {sorted({n for n in names if names.count(n) > 1})}")
+    return df.select(*[F.col(f"`{c}`").alias(name) for c, name in out])
 
 
 def align_features(df: DataFrame, columns: list[str], absent: float = 0.0, null: float = -1.0) -> DataFrame:
@@ -55,7 +58,8 @@ def coerce_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
         if t is None or bad.get(c, 0) > 0:
             out.append(F.col(c))
         elif c in ints:
-            out.append(F.col(c).try_cast("double").cast(t).alias(c))
+            # Whole numbers go straight to the integer type: a double would round those above 2^53.
+            out.append(F.coalesce(F.col(c).try_cast(t), F.col(c).try_cast("double").try_cast(t)).alias(c))
         else:
             out.append(F.col(c).try_cast(t).alias(c))
     return df.select(*out)
@@ -85,12 +89,13 @@ def sample_rows(df: DataFrame, n: int | None, key: list[str], seed: int = 42) ->
     """Exactly min(n, rows) rows chosen uniformly by a keyed hash of ``key``; all rows when n is 0 or None.
 
     A top-n by the hash: each task keeps its n smallest before the merge, so memory is
-    bounded by n, not by the table.
+    bounded by n, not by the table. Rows that repeat a key are drawn one by one.
     """
     if not n:
         return df
-    u = keyed_uniform(seed, "sample_rows", *[F.col(c) for c in key])
-    return df.withColumn("__u", u).orderBy("__u", *key).limit(n).drop("__u")
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(1)))
+    u = keyed_uniform(seed, "sample_rows", F.xxhash64(*key), F.md5(F.to_json(F.struct(*key))), F.col("__copy"))
+    return df.withColumn("__copy", copy).withColumn("__u", u).orderBy("__u", *key).limit(n).drop("__u", "__copy")
 
 
 def repair_ids(df: DataFrame, id_col: str, name_col: str, only_if_not_unique: bool = True) -> DataFrame:
@@ -110,8 +115,8 @@ def unpivot_counts(wide: DataFrame, keys: list[str], var: str = "track_id", valu
 
 
 def classification_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
-    """n, accuracy and micro precision of rounded predictions (equal for single-label rows)."""
-    hit = (F.round(F.col(prediction)) == F.col(label).cast(T.DoubleType())).cast("long")
+    """n, accuracy and micro precision of predictions rounded half to even (equal for single-label rows)."""
+    hit = (F.rint(F.col(prediction)) == F.col(label).cast(T.DoubleType())).cast("long")
     rows = df.where(F.col(label).isNotNull() & F.col(prediction).isNotNull())
     return rows.agg(F.count("*").alias("n"), F.avg(hit).alias("accuracy"),
                     (F.sum(hit) / F.count("*")).alias("micro_precision"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.sources.tables import materialize
+
 
 def dense_codes(keys: DataFrame, key: str, code: str = "code", start: int = 0,
                 partitions: int | None = None) -> DataFrame:
@@ -26,6 +28,7 @@ def dense_codes(keys: DataFrame, key: str, code: str = "code", start: int = 0,
                        F.monotonically_increasing_id().alias("__mono")))
     # monotonically_increasing_id is (partition index << 33) + position in the partition.
     ordered = ordered.withColumn("__pos", F.col("__mono") - F.shiftleft(F.col("__pid").cast("long"), 33))
+    ordered = materialize(ordered, "codes")  # written once, so that codes and offsets share their range bounds
     sizes = ordered.groupBy("__pid").agg(F.count("*").alias("__n"))
     offsets = sizes.select("__pid", (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__off"))
     return (ordered.join(F.broadcast(offsets), "__pid")
@@ -42,6 +45,8 @@ def global_positions(df: DataFrame, order: list[str], name: str = "pos", partiti
     ordered = (df.repartitionByRange(n_parts, *[F.col(c) for c in order]).sortWithinPartitions(*order)
                .select(*cols, F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mono")))
     ordered = ordered.withColumn("__pos", F.col("__mono") - F.shiftleft(F.col("__pid").cast("long"), 33))
+    # Written once: two plans of this shuffle could draw different range bounds and disagree on the positions.
+    ordered = materialize(ordered, "positions")
     sizes = ordered.groupBy("__pid").agg(F.count("*").alias("__n"))
     offsets = sizes.select("__pid", (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__off"))
     return (ordered.join(F.broadcast(offsets), "__pid")

@@ -84,7 +84,7 @@ def sample_without_replacement(items: DataFrame, users: DataFrame, seed: int = 4
         coded = dense_codes(pending, "user", "user_idx")
         size = coded.count()
         drawn = (items.mapInPandas(_entrants(seed, round_no, size, start, stop), "user_idx long, item string, key double")
-                 .join(F.broadcast(coded) if size <= 100000 else coded, "user_idx").select("user", "item", "key"))
+                 .join(coded, "user_idx").select("user", "item", "key"))
         if kept is not None:
             drawn = drawn.join(kept.select("user", "item"), ["user", "item"], "left_anti")
         kept = materialize(drawn if kept is None else kept.unionByName(drawn), "weighted_sample")

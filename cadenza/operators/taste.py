@@ -108,9 +108,20 @@ def weighted_audio_means(history: DataFrame, tracks: DataFrame) -> DataFrame:
     return weighted_feature_means(plays, "user_id", "playcount", AUDIO_FEATURES)
 
 
-def listener_profile(history: DataFrame, tracks: DataFrame) -> DataFrame:
-    """One row per user: top family, total plays, family diversity and weighted audio means."""
-    div = user_genre_diversity(history, tracks)
-    top = user_family_shares(history, tracks).select("user_id", "top_genre", "total_playcount")
-    means = weighted_audio_means(history, tracks)
-    return top.join(div, "user_id").join(means, "user_id")
+def listener_profile(history: DataFrame, tracks: DataFrame, min_pct: float = 5.0) -> DataFrame:
+    """One row per user: percent of plays in each family, top family, diversity, total plays, weighted audio means.
+
+    All of it comes out of one join and one aggregate. A user with 0 plays gets zeros, and the first family as top.
+    """
+    plays = counted_plays(history, tracks, ["tags", *AUDIO_FEATURES])
+    total, weight = F.sum("playcount"), F.col("playcount")
+    means = [F.coalesce(F.try_divide(F.sum(weight * F.col(c)).cast("double"), total.cast("double")), F.lit(0.0)).alias(f"avg_{c}")
+             for c in AUDIO_FEATURES]
+    family = primary_genre(F.col("tags"), "unknown")
+    wide = plays.withColumn("family", family).groupBy("user_id").agg(
+        total.alias("total_playcount"), *[F.sum(F.when(F.col("family") == f, weight).otherwise(0)).alias(f) for f in TAG_FAMILIES], *means)
+    shares = wide.withColumns({f: _share(F.col(f), F.col("total_playcount")) for f in TAG_FAMILIES})
+    ranked = F.array(*[F.struct((-F.col(f)).alias("neg"), F.lit(f).alias("family")) for f in TAG_FAMILIES])
+    diversity = sum((F.when(F.col(f) > min_pct, 1).otherwise(0) for f in TAG_FAMILIES[1:]), F.when(F.col(TAG_FAMILIES[0]) > min_pct, 1).otherwise(0))
+    return shares.select("user_id", *TAG_FAMILIES, F.array_min(ranked)["family"].alias("top_genre"), diversity.cast("int").alias("genre_diversity"),
+                         "total_playcount", *[f"avg_{c}" for c in AUDIO_FEATURES])

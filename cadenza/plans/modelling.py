@@ -158,8 +158,8 @@ def _errors(pred: DataFrame, targets: list[str]) -> DataFrame:
     long = pred.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
     return long.groupBy("target").agg(
         F.count("*").alias("n"), F.avg((F.col("y") - F.col("p")) ** 2).alias("mse"),
-        (F.lit(1.0) - F.sum((F.col("y") - F.col("p")) ** 2) / (F.sum(F.col("y") ** 2) - F.sum("y") ** 2 / F.count("*")))
-        .alias("r2"))
+        (F.lit(1.0) - F.try_divide(F.sum((F.col("y") - F.col("p")) ** 2), F.sum(F.col("y") ** 2) - F.sum("y") ** 2 / F.count("*")))
+        .alias("r2"))  # null for a target with one constant value
 
 
 def save_model(spark: SparkSession, model: RidgeModel, names: list[str], path: str) -> None:

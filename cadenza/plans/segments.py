@@ -105,13 +105,16 @@ def pca_projection(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_shares(history: DataFrame, labels: DataFrame, k: int = TRACK_K) -> DataFrame:
-    """Per user: share (percent) of plays in each track cluster over clustered tracks, one column per cluster."""
+    """Per user: share (percent) of plays in each track cluster over clustered tracks, one column per cluster.
+
+    Users without plays have no shares and are left out.
+    """
     plays = distinct_history(history).select("user_id", "track_id", F.coalesce(F.col("playcount"), F.lit(0)).alias("p"))
     joined = plays.join(labels.select("track_id", "cluster"), "track_id")
     agg = joined.groupBy("user_id").agg(F.sum("p").alias("total"),
                                         *[F.sum(F.when(F.col("cluster") == i, F.col("p"))).alias(f"s{i}") for i in range(k)])
-    return agg.select("user_id", *[F.when(F.col("total") > 0, F.lit(100.0) * F.coalesce(F.col(f"s{i}"), F.lit(0))
-                                          / F.col("total")).otherwise(F.lit(0.0)).alias(f"share_{i}") for i in range(k)])
+    return agg.where("total > 0").select("user_id", *[
+        (F.lit(100.0) * F.coalesce(F.col(f"s{i}"), F.lit(0)) / F.col("total")).alias(f"share_{i}") for i in range(k)])
 
 
 @dataclass

@@ -1,22 +1,25 @@
 """Streaming jobs over the history table: running user totals and daily per-track cells.
 
-The table folder is watched for files named like the history table; each run processes
-what is there and stops. Tables and checkpoints go under the session's checkpoint folder
+The files of the history table are the stream; each run processes those that are new and
+stops. Tables and checkpoints go under the session's checkpoint folder
 unless given.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.streaming import plays
-from cadenza.sources.tables import work_dir
+from cadenza.sources.tables import table_path as table_path_of, work_dir
+
+
+def _history(base: str) -> str:
+    """The history table, one file or many, as a pattern that only it matches: a stream refuses the plain path of one file."""
+    return table_path_of(base, "histor[y]")
 
 
 def _paths(spark: SparkSession, job: str, table_path: str | None, checkpoint: str | None) -> tuple[str, str]:
-    run = f"{work_dir(spark, job)}/{uuid.uuid4().hex}"
+    run = work_dir(spark, job)
     return table_path or f"{run}/table", checkpoint or f"{run}/checkpoint"
 
 
@@ -24,7 +27,7 @@ def streaming_user_play_totals(spark: SparkSession, base: str, table_path: str |
                                checkpoint: str | None = None) -> DataFrame:
     """Per-user rows, plays and first/last logged_at, maintained from the history stream."""
     table, cp = _paths(spark, "user_play_totals", table_path, checkpoint)
-    return plays.user_play_totals(spark, base, table, cp, "history.parquet")
+    return plays.user_play_totals(spark, _history(base), table, cp, "*.parquet")
 
 
 STREAMING_USER_PLAY_TOTALS_SQL = """SELECT user_id, count(*) AS rows, coalesce(sum(playcount), 0)::BIGINT AS plays,
@@ -35,7 +38,7 @@ def streaming_daily_track_plays(spark: SparkSession, base: str, table_path: str
                                 checkpoint: str | None = None) -> DataFrame:
     """Per (track, UTC day): rows, plays and distinct listeners, maintained from the history stream."""
     table, cp = _paths(spark, "daily_track_plays", table_path, checkpoint)
-    return plays.daily_track_plays(spark, base, table, cp, "history.parquet")
+    return plays.daily_track_plays(spark, _history(base), table, cp, "*.parquet")
 
 
 STREAMING_DAILY_TRACK_PLAYS_SQL = """SELECT track_id, CAST(logged_at AS DATE) AS day, count(*) AS rows,

@@ -118,3 +118,8 @@ def genre_preference_matrix(spark: SparkSession, base: str) -> DataFrame:
 def user_genre_diversity(spark: SparkSession, base: str) -> DataFrame:
     """Per user: entropy of family shares and number of families above 5% of plays."""
     return taste.user_genre_diversity(load(spark, base, "history"), load(spark, base, "tracks"))
+
+
+def listener_taste_profile(spark: SparkSession, base: str) -> DataFrame:
+    """One profile row per user: family shares, top family, diversity, total plays and play-weighted audio means."""
+    return taste.listener_profile(load(spark, base, "history"), load(spark, base, "tracks"))

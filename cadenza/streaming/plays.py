@@ -18,7 +18,7 @@ from cadenza.sources.tables import SCHEMAS, read_latest_version
 
 
 def history_stream(spark: SparkSession, folder: str, pattern: str = "history*.parquet",
-                   files_per_trigger: int = 1) -> DataFrame:
+                   files_per_trigger: int = 1000) -> DataFrame:
     """History files in ``folder`` read as a stream, oldest file first."""
     return (spark.readStream.schema(SCHEMAS["history"]).option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_trigger).option("latestFirst", "false").parquet(folder))
