@@ -1,34 +1,58 @@
-"""Column statistics computed in one distributed pass and returned as small driver-side values.
+"""Column statistics computed in a few distributed passes and returned as small driver-side values.
 
-Quantiles use Spark's exact ``percentile`` (linear interpolation between order
-statistics at p·(n−1)). It aggregates partially into value→count maps, so its memory
-grows with the number of distinct values, not rows; audio features have few distinct
-values. ``approx=True`` switches to ``percentile_approx`` for columns where that bound
-does not hold.
+Quantiles are exact (linear interpolation between order statistics at p·(n−1)). Spark's exact
+``percentile`` keeps every distinct value in one task, so on large tables approximate quantiles first
+bracket each probability, and only the values inside the bracket are gathered.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def quantile_expr(col: Column, probs: list[float], approx: bool = False, accuracy: int = 100000) -> Column:
-    """Array of quantiles of ``col`` at ``probs``."""
-    if approx:
-        return F.percentile_approx(col, probs, accuracy).cast("array<double>")
-    return F.percentile(col, F.array(*[F.lit(float(p)) for p in probs]))
+def column_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy: int = 10000) -> dict[str, list]:
+    """{column: [q(p) for p in probs]} over non-null values; a column without any gives None.
+
+    Above 10 × ``accuracy`` values, a bracket of a few in ``accuracy`` of them is gathered for each quantile.
+    """
+    near = [min(1.0, max(0.0, p + d / accuracy)) for p in probs for d in (-2, 2)]
+    x = {c: F.col(c).cast("double") for c in cols}
+    row = df.agg(*[f for i, c in enumerate(cols) for f in (
+        F.count(x[c]).alias(f"n{i}"), F.percentile_approx(x[c], near, accuracy).alias(f"a{i}"))]).first()
+    wanted, inside = [], {}
+    for i, c in enumerate(cols):
+        for j, p in enumerate(probs):
+            low, high = (row[f"a{i}"][2 * j:2 * j + 2] if row[f"n{i}"] > 10 * accuracy else (-math.inf, math.inf))
+            wanted.append((c, p, row[f"n{i}"], low, high))
+            inside[c, j] = F.when(x[c].between(low, high), x[c])
+    counts = [(0, n) for _, _, n, _, _ in wanted]
+    if any(n > 10 * accuracy for _, _, n, _, _ in wanted):
+        got = df.agg(*[f for (c, _, _, low, _), v in zip(wanted, inside.values()) for f in (F.count(F.when(x[c] < low, 1)), F.count(v))]).first()
+        counts = list(zip(got[::2], got[1::2]))
+    # The two neighbouring order statistics, as places within the bracket.
+    places = []
+    for (_, p, n, _, _), (below, held) in zip(wanted, counts):
+        rank = p * (n - 1)
+        places.append([min(1.0, max(0.0, (r - below) / max(1, held - 1))) for r in (math.floor(rank), math.ceil(rank))])
+    got = df.agg(*[F.percentile(v, F.array(*[F.lit(float(q)) for q in place])) for v, place in zip(inside.values(), places)]).first()
+    out: dict[str, list] = {c: [] for c in cols}
+    for (c, p, n, _, _), pair in zip(wanted, got):
+        part = p * (n - 1) - math.floor(p * (n - 1))
+        out[c].append(None if pair is None else pair[0] + part * (pair[1] - pair[0]))
+    return out
 
 
-def column_quantiles(df: DataFrame, cols: list[str], probs: list[float], approx: bool = False) -> dict[str, list]:
-    """{column: [q(p) for p in probs]} over non-null values, all columns in one aggregate."""
-    row = df.agg(*[quantile_expr(F.col(c).cast("double"), probs, approx).alias(c) for c in cols]).first()
-    return {c: (list(row[c]) if row[c] is not None else [None] * len(probs)) for c in cols}
+def quantile_expr(col: Column, probs: list[float]) -> Column:
+    """Array of exact quantiles of ``col`` at ``probs``, for groups whose distinct values fit in a task."""
+    return F.percentile(col, F.array(*[F.lit(float(p)) for p in probs]))
 
 
-def iqr_fences(df: DataFrame, cols: list[str], k: float = 1.5, approx: bool = False) -> dict[str, tuple]:
+def iqr_fences(df: DataFrame, cols: list[str], k: float = 1.5) -> dict[str, tuple]:
     """{column: (q1, q3, lower fence, upper fence)} with fences q1 − k·iqr and q3 + k·iqr."""
-    qs = column_quantiles(df, cols, [0.25, 0.75], approx)
+    qs = column_quantiles(df, cols, [0.25, 0.75])
     out = {}
     for c, (q1, q3) in qs.items():
         if q1 is None:

@@ -20,7 +20,7 @@ from cadenza.functions import genres, text
 from cadenza.functions.bands import recency_decay
 from cadenza.functions.ids import round_half_even
 from cadenza.operators.catalog import catalogue_view
-from cadenza.operators.stats import quantile_expr
+from cadenza.operators.stats import column_quantiles
 from cadenza.operators.topk import top_k_by_dot
 from cadenza.plans.profile import tag_pieces
 from cadenza.plans.tagging import CHART_COLUMNS_CTE_SQL, chart_columns
@@ -257,9 +257,9 @@ def compare_play_distributions(spark: SparkSession, base: str) -> DataFrame:
     """n, mean, sample std and 95th percentile of history plays, catalogue plays and chart streams."""
     def summary(df: DataFrame, col: str, source: str) -> DataFrame:
         x = F.col(col).cast("double")
-        return df.agg(F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-                      quantile_expr(x, [0.95]).alias("q")).select(
-            F.lit(source).alias("source"), "n", "mean", "std", F.col("q")[0].alias("p95"))
+        p95 = column_quantiles(df, [col], [0.95])[col][0]
+        return df.agg(F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std")).select(
+            F.lit(source).alias("source"), "n", "mean", "std", F.lit(p95).cast("double").alias("p95"))
     return (summary(load(spark, base, "history"), "playcount", "history.playcount")
             .unionByName(summary(load(spark, base, "tracks"), "playcount", "tracks.playcount"))
             .unionByName(summary(load(spark, base, "chart"), "streams", "chart.streams")))

@@ -23,6 +23,7 @@ from cadenza.functions.bands import music_age
 from cadenza.functions.ids import clip, keyed_uniform, round_half_even
 from cadenza.operators.ids import global_positions
 from cadenza.operators.regression import RidgeModel, choose_alpha, fit_ridge, moments, predict
+from cadenza.operators.stats import column_quantiles
 from cadenza.plans.features import VECTOR_SIZE, load_vectors, tag_vocabulary, tfidf, token_embeddings
 from cadenza.plans.profile import tag_pieces
 from cadenza.sources.tables import AUDIO_11, CONTINUOUS_9, UNIT_7, load, materialize, work_dir, write_table
@@ -35,11 +36,9 @@ PREPROCESS_COLUMNS = ["track_id", "music_age", *[c for c in CONTINUOUS_9 if c !=
 
 def fit_robust_scaling(df: DataFrame, cols: list[str]) -> DataFrame:
     """One row per column: (column, median, iqr) with exact linearly interpolated quantiles; iqr 0 becomes 1."""
-    qs = df.agg(*[F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c) for c in cols])
-    entries = [F.struct(F.lit(c).alias("column"), F.col(c)[1].alias("median"),
-                        F.when(F.col(c)[2] - F.col(c)[0] == 0, F.lit(1.0)).otherwise(F.col(c)[2] - F.col(c)[0])
-                        .alias("iqr")) for c in cols]
-    return qs.select(F.explode(F.array(*entries)).alias("s")).select("s.*")
+    rows = [(c, median, None if median is None else (high - low) or 1.0)
+            for c, (low, median, high) in column_quantiles(df, cols, [0.25, 0.5, 0.75]).items()]
+    return df.sparkSession.createDataFrame(rows, "column string, median double, iqr double")
 
 
 def apply_robust_scaling(df: DataFrame, stats: DataFrame) -> DataFrame:

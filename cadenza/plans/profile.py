@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from cadenza.functions.bands import age_band
 from cadenza.functions.ids import clip
 from cadenza.operators.catalog import catalogue_view, latest_listeners
-from cadenza.operators.stats import iqr_fences, mean_and_pop_std, pairwise_moments, quantile_expr, stack
+from cadenza.operators.stats import column_quantiles, iqr_fences, mean_and_pop_std, pairwise_moments, quantile_expr, stack
 from cadenza.plans.tagging import AGE_BAND_CASE_SQL, LATEST_LISTENERS_CTE_SQL
 from cadenza.plans.taste import CATALOGUE_CTE_SQL
-from cadenza.sources.tables import AUDIO_FEATURES, CONTINUOUS_9, load, work_dir, write_table
+from cadenza.sources.tables import AUDIO_FEATURES, CONTINUOUS_9, load, materialize, work_dir, write_table
 
 _TRACK_ALL = ["track_id", "name", "artist", "preview_url", "external_id", "tags", "genre", "year", "duration_ms",
               "playcount", *AUDIO_FEATURES]
@@ -70,14 +70,14 @@ CARDINALITY_PROFILE_SQL = " UNION ALL ".join(
     f"count({c}) - count(DISTINCT {c}) AS repeated FROM listening_raw" for c in _CARD_COLS)
 
 
-def describe(df: DataFrame, cols: list[str], approx: bool = False) -> DataFrame:
+def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     """count, mean, sample std, min, quartiles (linear interpolation) and max per column."""
-    aggs = []
+    aggs, quartiles = [], column_quantiles(df, cols, [0.25, 0.5, 0.75])
     for c in cols:
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"n_{c}"), F.avg(x).alias(f"m_{c}"), F.stddev_samp(x).alias(f"s_{c}"),
                  F.min(x).alias(f"lo_{c}"), F.max(x).alias(f"hi_{c}"),
-                 quantile_expr(x, [0.25, 0.5, 0.75], approx).alias(f"q_{c}")]
+                 F.array(*[F.lit(q).cast("double") for q in quartiles[c]]).alias(f"q_{c}")]
     wide = df.agg(*aggs)
     e = F.explode(F.array(*[F.struct(
         F.lit(c).alias("column_name"), F.col(f"n_{c}").alias("count"), F.col(f"m_{c}").alias("mean"),
@@ -279,7 +279,8 @@ def heavy_listeners(spark: SparkSession, base: str, k: int = 5, p: float = 0.95)
     """The ``k`` users strictly above the ``p`` quantile of per-user total plays."""
     history = load(spark, base, "history").dropDuplicates()
     totals = history.groupBy("user_id").agg(F.sum(F.coalesce(F.col("playcount"), F.lit(0))).alias("total_plays"))
-    threshold = totals.agg(quantile_expr(F.col("total_plays").cast("double"), [p]).alias("q")).first()["q"][0]
+    totals = materialize(totals, "listener_totals")  # read for the threshold and for the ranking
+    threshold = column_quantiles(totals, ["total_plays"], [p])["total_plays"][0]
     above = totals.where(F.col("total_plays") > F.lit(threshold))
     return ranked_top(above, [F.col("total_plays").desc(), F.col("user_id").asc()], k).select(
         "rank", "user_id", F.col("total_plays").cast("bigint").alias("total_plays"),
