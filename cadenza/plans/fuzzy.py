@@ -63,3 +63,15 @@ def best_string_match(queries: DataFrame, valid: list[str], col: str = "text") -
     """Closest valid string for each query, case ignored, with its score; no cutoff."""
     m = best_match(F.col(col), [(v, v) for v in valid])
     return queries.select(col).distinct().select(col, m["label"].alias("match"), m["score"].alias("score"))
+
+
+def related_genres_job(spark: SparkSession, base: str) -> DataFrame:
+    """Family and related keywords of every genre text that users typed."""
+    typed = load(spark, base, "genre_queries").select(F.col("typed").alias("text"))
+    return related_genres(typed, keyword_vocabulary(spark, base))
+
+
+def best_string_match_job(spark: SparkSession, base: str) -> DataFrame:
+    """Closest valid genre string of every text that users typed."""
+    typed = load(spark, base, "genre_queries").select(F.col("typed").alias("text"))
+    return best_string_match(typed, [k for k, _ in keyword_vocabulary(spark, base)])

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, OneVsRest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -75,6 +75,44 @@ PREPROCESS_TRACKS_SQL = "WITH k AS (SELECT * FROM tracks WHERE time_signature IN
     "SELECT track_id, music_age, " + ", ".join(c for c in CONTINUOUS_9 if c != "loudness") + \
     ", energy * loudness AS energy_loudness, danceability * valence AS dance_valence FROM z"
 
+
+def preprocess_listening_export(spark: SparkSession, base: str) -> DataFrame:
+    """Every export row prepared with catalogue statistics in three ways: outliers scaled, capped to the fences, or left.
+
+    Medians and quartiles come from the catalogue's tracks in 3 or 4 time, never from the rows themselves.
+    """
+    fitted = column_quantiles(load(spark, base, "tracks").where("time_signature in (3, 4)"), CONTINUOUS_9, [0.25, 0.5, 0.75])
+
+    def treated(column: str, mode: str) -> Column:
+        low, median, high = fitted[column]
+        x = F.col(column)
+        if mode == "none":
+            return x
+        if median is None:
+            return F.lit(None).cast("double")
+        return (x - median) / ((high - low) or 1.0) if mode == "robust" else clip(x, low - 1.5 * (high - low), high + 1.5 * (high - low))
+
+    ways = F.explode(F.array(*[F.struct(F.lit(m).alias("mode"), *[treated(c, m).alias(c) for c in CONTINUOUS_9])
+                               for m in ("robust", "cap", "none")])).alias("w")
+    rows = load(spark, base, "listening_raw").select("music_id", music_age(F.col("release_year")).alias("music_age"), ways)
+    return rows.select("music_id", "w.mode", "music_age", *[f"w.{c}" for c in CONTINUOUS_9 if c != "loudness"],
+                       (F.col("w.energy") * F.col("w.loudness")).alias("energy_loudness"),
+                       (F.col("w.danceability") * F.col("w.valence")).alias("dance_valence"))
+
+
+def _three_ways_sql() -> str:
+    stats = ", ".join(f"quantile_cont({c}, 0.5) AS m_{c}, quantile_cont({c}, 0.25) AS l_{c}, quantile_cont({c}, 0.75) AS h_{c}" for c in CONTINUOUS_9)
+    ways = {"robust": "({c} - m_{c}) / coalesce(nullif(h_{c} - l_{c}, 0), 1)", "none": "{c}",
+            "cap": "CASE WHEN {c} IS NOT NULL THEN greatest(least({c}, h_{c} + 1.5 * (h_{c} - l_{c})), l_{c} - 1.5 * (h_{c} - l_{c})) END"}
+    parts = " UNION ALL ".join(f"SELECT music_id, '{m}' AS mode, (2024 - release_year)::INTEGER AS music_age, "
+                               + ", ".join(f"{e.format(c=c)} AS {c}" for c in CONTINUOUS_9) + " FROM listening_raw, s" for m, e in ways.items())
+    kept = ", ".join(c for c in CONTINUOUS_9 if c != "loudness")
+    return (f"WITH s AS (SELECT {stats} FROM tracks WHERE time_signature IN (3, 4)), w AS ({parts})\n"
+            f"SELECT music_id, mode, music_age, {kept}, energy * loudness AS energy_loudness, danceability * valence AS dance_valence FROM w")
+
+
+PREPROCESS_LISTENING_EXPORT_SQL = _three_ways_sql()
+
 # --- text predictors -----------------------------------------------------------------------
 
 FLAG_NAMES = [name for name, _ in genres.KEYWORD_FLAGS]
@@ -324,7 +362,7 @@ def _inputs(df: DataFrame) -> DataFrame:
 
 
 def fit_attribute_classifiers(tracks: DataFrame, seed: int = 42) -> dict[str, tuple[list[int], object]]:
-    """Boosted trees for mode (two classes); forests for key and time signature (many classes).
+    """Boosted trees for key, mode and time signature; with more than two classes, one model for each against the rest.
 
     Returns {target: (class values in ascending order, fitted model)}; the class list is
     the distinct values seen in training (a handful).
@@ -339,7 +377,9 @@ def fit_attribute_classifiers(tracks: DataFrame, seed: int = 42) -> dict[str, tu
         if len(classes) == 2:
             clf = GBTClassifier(featuresCol="__x", labelCol="__y", maxIter=30, maxDepth=4, stepSize=0.1, seed=seed)
         else:
-            clf = RandomForestClassifier(featuresCol="__x", labelCol="__y", numTrees=60, maxDepth=8, seed=seed)
+            # Boosting is binary, so each class gets a model against the rest.
+            clf = OneVsRest(classifier=GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=seed), featuresCol="__x",
+                            labelCol="__y", parallelism=4)
         models[target] = (classes, clf.fit(rows))
     return models
 
@@ -355,8 +395,7 @@ def attribute_classifiers(spark: SparkSession, base: str, seed: int = 42) -> Dat
     out = assembler.transform(_inputs(load(spark, base, "listening_raw")).select("music_id", *assembler.getInputCols()))
     keep = ["music_id", "__x"]
     for target, (classes, model) in models.items():
-        scored = model.setPredictionCol("__pred").setRawPredictionCol("__raw").setProbabilityCol("__prob") \
-            .transform(out.select(*keep))
+        scored = model.setPredictionCol("__pred").transform(out.select(*keep))
         mapping = F.array(*[F.lit(int(v)) for v in classes])
         out = scored.select(*keep, F.element_at(mapping, F.col("__pred").cast("int") + 1).alias(target))
         keep = keep + [target]

@@ -62,6 +62,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "listeners": _schema(
         ("user_id", _S), ("age", _I), ("gender", _S), ("region", _S), ("country", _S),
         ("monthly_hours", _D), ("updated_at", _TS)),
+    "genre_queries": _schema(("query_id", _L), ("typed", _S)),
     "taxonomy_lines": _schema(("file", _S), ("line_no", _I), ("line", _S)),
     "word_vectors": T.StructType([
         T.StructField("line_no", _L, True), T.StructField("word", _S, True),

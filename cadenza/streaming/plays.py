@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.functions.genres import primary_genre
+from cadenza.operators.catalog import catalogue_view
 from cadenza.operators.upsert import merge_latest
 from cadenza.sources.tables import SCHEMAS, read_latest_version
 
@@ -71,3 +73,18 @@ def daily_track_plays(spark: SparkSession, folder: str, table_path: str, checkpo
     vol = run_into_table(volume, key, f"{table_path}/volume", f"{checkpoint}/volume")
     lis = run_into_table(listeners, key, f"{table_path}/listeners", f"{checkpoint}/listeners")
     return vol.join(lis, key).select("track_id", "day", "rows", "plays", "listeners")
+
+
+def genre_shares(spark: SparkSession, folder: str, tracks: DataFrame, table_path: str, checkpoint: str,
+                 pattern: str = "history*.parquet") -> DataFrame:
+    """Bring the per-(user, genre family) table up to date: plays, share of the user's plays, last logged_at.
+
+    The table keeps plays; shares follow from the current totals, so a new row changes one cell and not all of a user's.
+    """
+    families = catalogue_view(tracks).select("track_id", primary_genre(F.col("tags"), "unknown").alias("family"))
+    counted = history_stream(spark, folder, pattern).where("playcount is not null").join(families, "track_id")
+    cells = counted.groupBy("user_id", "family").agg(F.sum("playcount").alias("plays"), F.max("logged_at").alias("last_logged_at"))
+    table = run_into_table(cells, ["user_id", "family"], table_path, checkpoint).where("plays > 0")
+    totals = table.groupBy("user_id").agg(F.sum("plays").alias("total"))
+    return table.join(totals, "user_id").select(
+        "user_id", "family", "plays", (F.lit(100.0) * F.col("plays") / F.col("total")).alias("share"), "last_logged_at")

@@ -39,3 +39,13 @@ def test_scale_sample_repair_melt_and_score(spark):
     scored = spark.createDataFrame([(1, 0.8), (0, 0.4), (2, 1.2), (1, 2.1)], "y int, p double")
     m = C.classification_metrics(scored, "y", "p").first()
     assert m.n == 4 and m.accuracy == pytest.approx(0.5) and m.micro_precision == pytest.approx(0.5)
+
+
+def test_names_numbers_and_halves(spark):
+    df = spark.createDataFrame([(1.0, 2.0)], "avg_x double, x double")
+    with pytest.raises(ValueError, match="share a name"):
+        C.conform_columns(df, strip_prefix="avg_")
+    big = spark.createDataFrame([("9007199254740993",), ("2.9",)], "n string")
+    assert {r.n for r in C.coerce_types(big, {"n": "bigint"}).collect()} == {9007199254740993, 2}
+    halves = spark.createDataFrame([(2, 2.5), (2, 1.5), (1, 0.5)], "y int, p double")
+    assert C.classification_metrics(halves, "y", "p").first().accuracy == pytest.approx(2 / 3)

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import taste
 from cadenza.operators.ids import global_positions
-from cadenza.plans import exchange, streams
+from cadenza.plans import exchange, modelling, streams
 from cadenza.sources.tables import SCHEMAS, load
 from conftest import assert_same_rows, compare
 
@@ -13,6 +13,8 @@ from conftest import assert_same_rows, compare
     (exchange.unified_song_table, exchange.UNIFIED_SONG_TABLE_SQL),
     (exchange.monthly_listener_plays, exchange.MONTHLY_LISTENER_PLAYS_SQL),
     (exchange.catalog_csv_exchange, exchange.CATALOG_CSV_EXCHANGE_SQL),
+    (modelling.preprocess_listening_export, modelling.PREPROCESS_LISTENING_EXPORT_SQL),
+    (streams.streaming_genre_shares, streams.STREAMING_GENRE_SHARES_SQL),
 ])
 def test_matches_sql(spark, small, job, sql):
     compare(job(spark, small), small, sql)

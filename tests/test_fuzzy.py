@@ -48,3 +48,12 @@ def test_related_and_closest(spark):
     close = {r.text: r.match for r in fuzzy.best_string_match(q, ["Rock", "Bebop"]).collect()}
     assert close["bebopp"] == "Bebop" and close["Indy Rock"] == "Rock"
     assert spark.range(1).select(best_match(F.lit("zzz"), [("a", "x")])["label"]).first()[0] == "x"
+
+
+def test_typed_texts_are_all_answered(spark, small):
+    typed = {r.typed for r in spark.read.parquet(f"{small}/genre_queries.parquet").select("typed").collect()}
+    valid = {k for k, _ in fuzzy.keyword_vocabulary(spark, small)}
+    close = fuzzy.best_string_match_job(spark, small).collect()
+    assert {r.text for r in close} == typed and all(r.match in valid for r in close if r.text is not None)
+    related = {r.text: r for r in fuzzy.related_genres_job(spark, small).collect()}
+    assert set(related) == typed and all(r.similar_genres for r in related.values() if r.score and r.score >= 60)

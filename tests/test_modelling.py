@@ -109,3 +109,9 @@ def test_attribute_regressors(spark, small):
     assert all(r[c] is not None for r in rows for c in M.CONTINUOUS_9)
     mean_energy = np.mean([r.energy for r in rows])
     assert 0.0 < mean_energy < 1.0
+
+
+def test_constant_target_has_no_r2(spark):
+    pred = spark.createDataFrame([(0.5, 0.4, 1.0, 1.0), (0.5, 0.6, 2.0, 2.0)], "energy double, p_energy double, tempo double, p_tempo double")
+    got = {r.target: (r.mse, r.r2) for r in M._errors(pred, ["energy", "tempo"]).collect()}
+    assert got["energy"][0] == pytest.approx(0.01) and got["energy"][1] is None and got["tempo"] == (0.0, 1.0)
