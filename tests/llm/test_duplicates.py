@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cadenza.llm import exact_dedup, linking, near_vectors, ngram_join
 from cadenza.sources.tables import RunTables
+from corpus_rows import no_docs, odd_docs, write
 
 
 def _plain(text):

@@ -2,6 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cadenza.llm import language, mixing, quality, secrets, shards
+from corpus_rows import no_docs, odd_docs, write
 
 
 def test_languages_are_told_apart(spark, write, odd_docs, no_docs):

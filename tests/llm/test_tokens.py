@@ -5,6 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cadenza.llm import bpe, pieces, token_counts
+from corpus_rows import no_docs, odd_docs, write
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 JSON, RANKS = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
