@@ -1,9 +1,7 @@
-"""Fuzzy string scores against a bounded vocabulary, as column expressions.
+"""Fuzzy string scores as column expressions.
 
 score(a, b) = 100 · (1 − edit distance / longer length), raised to at least 90 when one
-non-empty string contains the other. The vocabulary is a literal array inside the
-expression, so matching is a per-row higher-order function with no join; its size is
-checked because it travels with every task.
+non-empty string contains the other.
 """
 
 from __future__ import annotations
@@ -11,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_VOCABULARY = 20000
-
 
 def similarity(a: Column, b: Column) -> Column:
     """Edit-distance similarity in [0, 100] of two lower-cased strings."""
@@ -21,20 +17,3 @@ def similarity(a: Column, b: Column) -> Column:
         F.lit(100.0) * (F.lit(1.0) - F.levenshtein(a, b) / longer))
     contained = (F.length(a) > 0) & (F.length(b) > 0) & ((F.instr(a, b) > 0) | (F.instr(b, a) > 0))
     return F.when(contained, F.greatest(base, F.lit(90.0))).otherwise(base)
-
-
-def best_match(text: Column, vocabulary: list[tuple[str, str]]) -> Column:
-    """Struct (score, keyword, label) of the best vocabulary entry for lower(text); ties to the earlier entry.
-
-    ``vocabulary`` is an ordered list of (keyword, label); keywords are compared lower-cased.
-    """
-    if len(vocabulary) > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary of {len(vocabulary)} entries exceeds {MAX_VOCABULARY}")
-    entries = F.array(*[F.struct(F.lit(k.lower()).alias("k"), F.lit(lab).alias("lab"), F.lit(i).alias("pos"))
-                        for i, (k, lab) in enumerate(vocabulary)])
-    q = F.lower(text)
-    scored = F.transform(entries, lambda e: F.struct(similarity(q, e["k"]).alias("score"), (-e["pos"]).alias("neg_pos"),
-                                                     e["k"].alias("keyword"), e["lab"].alias("label")))
-    best = F.array_max(scored)
-    return F.when(text.isNull(), F.lit(None)).otherwise(
-        F.struct(best["score"].alias("score"), best["keyword"].alias("keyword"), best["label"].alias("label")))

@@ -1,45 +1,59 @@
 """Fuzzy genre matching: labels to families, typed genre text to related keywords, closest valid strings.
 
-The keyword vocabulary is the label taxonomy followed by the subgenres of the genre
-report (each with its report family), in that order; it is small and bounded, so it is
-collected once and carried inside the matching expression.
+The keywords are a table: the label taxonomy followed by the subgenres of the genre report, each with its
+family. Texts meet them in blocks, so neither a task nor the driver ever holds all keywords.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.functions.fuzzy import MAX_VOCABULARY, best_match
+from cadenza.functions.fuzzy import similarity
 from cadenza.functions.genres import LABEL_TAXONOMY
 from cadenza.plans.taxonomy import parse_report_lines
 from cadenza.sources.tables import load
 
 FAMILY_CUTOFF = 60.0
+VOCABULARY = "keyword string, label string, place struct<file:string,line_no:int>"
+
 
+def keyword_vocabulary(spark: SparkSession, base: str) -> DataFrame:
+    """(keyword, label, place): the label taxonomy, then further report subgenres by first appearance.
 
-def keyword_vocabulary(spark: SparkSession, base: str) -> list[tuple[str, str]]:
-    """(keyword, family) pairs: the label taxonomy, then report subgenres in first-appearance order."""
-    vocab = [(k, fam) for fam, kws in LABEL_TAXONOMY for k in kws]
+    ``label`` is the keyword's family and ``place`` its position; the taxonomy has no file name and so comes first.
+    """
+    words = [(k, family) for family, keywords in LABEL_TAXONOMY for k in keywords]
+    fixed = spark.createDataFrame([(k, family, ("", i)) for i, (k, family) in enumerate(words)], VOCABULARY)
     entries = parse_report_lines(load(spark, base, "taxonomy_lines"))
-    firsts = (entries.groupBy("subgenre").agg(F.min(F.struct("file", "line_no", "family")).alias("f"))
-              .orderBy("f").limit(MAX_VOCABULARY + 1).collect())
-    seen = {k for k, _ in vocab}
-    for row in firsts:
-        if row.subgenre not in seen:
-            vocab.append((row.subgenre, row.f.family.replace(" ", "_")))
-            seen.add(row.subgenre)
-    return vocab
-
-
-def assign_families(labels: DataFrame, col: str, vocabulary: list[tuple[str, str]],
-                    cutoff: float = FAMILY_CUTOFF) -> DataFrame:
+    first = entries.groupBy(F.col("subgenre").alias("keyword")).agg(F.min(F.struct("file", "line_no", "family")).alias("f"))
+    listed = first.join(fixed, "keyword", "left_anti").select(
+        "keyword", F.replace("f.family", F.lit(" "), F.lit("_")).alias("label"), F.struct("f.file", "f.line_no").alias("place"))
+    return fixed.unionByName(listed)
+
+
+def best_matches(texts: DataFrame, col: str, vocabulary: DataFrame, block: int = 1024) -> DataFrame:
+    """(col, keyword, label, score) of the most similar keyword for each distinct text, case ignored; ties to the earlier one.
+
+    A null text is kept and matches nothing. Keywords are compared in blocks of about ``block``.
+    """
+    parts = max(1, math.ceil(vocabulary.count() / block))
+    entry = F.struct("place", F.lower("keyword").alias("keyword"), "label")
+    blocks = vocabulary.groupBy(F.pmod(F.xxhash64("place", "keyword"), F.lit(parts)).cast("int").alias("part")).agg(
+        F.collect_list(entry).alias("entries"))
+    met = texts.select(col).distinct().withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).join(blocks, "part", "left")
+    scored = F.transform("entries", lambda e: F.struct((-similarity(F.lower(F.col(col)), e["keyword"])).alias("distance"), e.alias("entry")))
+    best = met.groupBy(col).agg(F.min(F.when(F.col(col).isNotNull(), F.array_min(scored))).alias("best"))
+    return best.select(col, "best.entry.keyword", "best.entry.label", (-F.col("best.distance")).alias("score"))
+
+
+def assign_families(labels: DataFrame, col: str, vocabulary: DataFrame, cutoff: float = FAMILY_CUTOFF) -> DataFrame:
     """Each distinct label with its best keyword, score and family ('other' below ``cutoff``, 'unknown' for null)."""
-    m = best_match(F.col(col), vocabulary)
-    return labels.select(col).distinct().select(
-        F.col(col).alias("label"), m["keyword"].alias("keyword"), m["score"].alias("score"),
-        F.when(F.col(col).isNull(), F.lit("unknown")).when(m["score"] >= cutoff, m["label"])
-        .otherwise(F.lit("other")).alias("family"))
+    return best_matches(labels, col, vocabulary).select(
+        F.col(col).alias("label"), "keyword", "score",
+        F.when(F.col(col).isNull(), F.lit("unknown")).when(F.col("score") >= cutoff, F.col("label")).otherwise(F.lit("other")).alias("family"))
 
 
 def fuzzy_genre_family(spark: SparkSession, base: str) -> DataFrame:
@@ -47,22 +61,18 @@ def fuzzy_genre_family(spark: SparkSession, base: str) -> DataFrame:
     return assign_families(load(spark, base, "tracks"), "genre", keyword_vocabulary(spark, base))
 
 
-def related_genres(queries: DataFrame, vocabulary: list[tuple[str, str]], col: str = "text") -> DataFrame:
+def related_genres(queries: DataFrame, vocabulary: DataFrame, col: str = "text") -> DataFrame:
     """For typed genre text: its fuzzy family and every keyword of that family, in vocabulary order."""
-    fams = assign_families(queries, col, vocabulary).withColumnRenamed("label", col)
-    spark = queries.sparkSession
-    kw = spark.createDataFrame([(k, f, i) for i, (k, f) in enumerate(vocabulary)], "kw string, family string, pos int")
-    grouped = kw.groupBy("family").agg(F.sort_array(F.collect_list(F.struct("pos", "kw"))).alias("k"))
-    # One row per family of a bounded vocabulary: small enough to broadcast.
-    return fams.join(F.broadcast(grouped), "family", "left").select(
-        col, "family", "score", F.coalesce(F.transform("k", lambda e: e["kw"]),
-                                           F.array().cast("array<string>")).alias("similar_genres"))
+    families = assign_families(queries, col, vocabulary).withColumnRenamed("label", col)
+    members = vocabulary.groupBy(F.col("label").alias("family")).agg(F.sort_array(F.collect_list(F.struct("place", "keyword"))).alias("k"))
+    return families.join(members, "family", "left").select(
+        col, "family", "score", F.coalesce("k.keyword", F.array().cast("array<string>")).alias("similar_genres"))
 
 
-def best_string_match(queries: DataFrame, valid: list[str], col: str = "text") -> DataFrame:
-    """Closest valid string for each query, case ignored, with its score; no cutoff."""
-    m = best_match(F.col(col), [(v, v) for v in valid])
-    return queries.select(col).distinct().select(col, m["label"].alias("match"), m["score"].alias("score"))
+def best_string_match(queries: DataFrame, valid: DataFrame, col: str = "text") -> DataFrame:
+    """Closest string of ``valid`` (keyword, place) for each query, case ignored, with its score; no cutoff."""
+    return best_matches(queries, col, valid.select("keyword", F.col("keyword").alias("label"), "place")).select(
+        col, F.col("label").alias("match"), "score")
 
 
 def related_genres_job(spark: SparkSession, base: str) -> DataFrame:
@@ -74,4 +84,4 @@ def related_genres_job(spark: SparkSession, base: str) -> DataFrame:
 def best_string_match_job(spark: SparkSession, base: str) -> DataFrame:
     """Closest valid genre string of every text that users typed."""
     typed = load(spark, base, "genre_queries").select(F.col("typed").alias("text"))
-    return best_string_match(typed, [k for k, _ in keyword_vocabulary(spark, base)])
+    return best_string_match(typed, keyword_vocabulary(spark, base))

@@ -1,9 +1,10 @@
-from pyspark.sql import functions as F
-
-from cadenza.functions.fuzzy import best_match
 from cadenza.plans import fuzzy
 
 
+def _table(spark, words):
+    return spark.createDataFrame([(k, label, ("", i)) for i, (k, label) in enumerate(words)], fuzzy.VOCABULARY)
+
+
 def _lev(a, b):
     prev = list(range(len(b) + 1))
     for i, ca in enumerate(a, 1):
@@ -23,11 +24,12 @@ def _score(a, b):
 
 
 def test_best_match_brute_force(spark, small):
-    vocab = fuzzy.keyword_vocabulary(spark, small)
+    table = fuzzy.keyword_vocabulary(spark, small)
+    vocab = [(r.keyword, r.label) for r in table.orderBy("place").collect()]
     labels = [r.genre for r in spark.read.parquet(f"{small}/tracks.parquet").select("genre").distinct().collect()]
     got = {r.label: (r.keyword, r.score, r.family)
            for r in fuzzy.assign_families(spark.createDataFrame([(x,) for x in labels], "genre string"), "genre",
-                                          vocab).collect()}
+                                          table).collect()}
     for label in labels:
         if label is None:
             assert got[None][2] == "unknown"
@@ -40,19 +42,28 @@ def test_best_match_brute_force(spark, small):
 
 
 def test_related_and_closest(spark):
-    vocab = [("rock", "rock"), ("indie", "rock"), ("jazz", "jazz"), ("bebop", "jazz")]
+    vocab = _table(spark, [("rock", "rock"), ("indie", "rock"), ("jazz", "jazz"), ("bebop", "jazz")])
     q = spark.createDataFrame([("Indy Rock",), ("bebopp",), (None,)], "text string")
     rel = {r.text: (r.family, r.similar_genres) for r in fuzzy.related_genres(q, vocab).collect()}
     assert rel["Indy Rock"] == ("rock", ["rock", "indie"])
     assert rel["bebopp"] == ("jazz", ["jazz", "bebop"])
-    close = {r.text: r.match for r in fuzzy.best_string_match(q, ["Rock", "Bebop"]).collect()}
+    close = {r.text: r.match for r in fuzzy.best_string_match(q, _table(spark, [("Rock", ""), ("Bebop", "")])).collect()}
     assert close["bebopp"] == "Bebop" and close["Indy Rock"] == "Rock"
-    assert spark.range(1).select(best_match(F.lit("zzz"), [("a", "x")])["label"]).first()[0] == "x"
+    assert close[None] is None
+    far = spark.createDataFrame([("zzz",)], "text string")
+    assert fuzzy.best_matches(far, "text", _table(spark, [("a", "x")])).first().label == "x"
+
+
+def test_blocks_of_keywords_give_one_answer(spark):
+    vocab = _table(spark, [(f"{a}{b}{c}", f"{a}{b}{c}") for a in "abcde" for b in "abcde" for c in "abcde"])
+    q = spark.createDataFrame([("abz",), ("EDC",), ("",)], "text string")
+    whole, split = (sorted(map(tuple, fuzzy.best_matches(q, "text", vocab, block=n).collect())) for n in (1000, 7))
+    assert whole == split and ("abz", "aba", "aba") == whole[-1][:3]
 
 
 def test_typed_texts_are_all_answered(spark, small):
     typed = {r.typed for r in spark.read.parquet(f"{small}/genre_queries.parquet").select("typed").collect()}
-    valid = {k for k, _ in fuzzy.keyword_vocabulary(spark, small)}
+    valid = {r.keyword for r in fuzzy.keyword_vocabulary(spark, small).collect()}
     close = fuzzy.best_string_match_job(spark, small).collect()
     assert {r.text for r in close} == typed and all(r.match in valid for r in close if r.text is not None)
     related = {r.text: r for r in fuzzy.related_genres_job(spark, small).collect()}
