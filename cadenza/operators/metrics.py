@@ -26,10 +26,8 @@ def _running_below(counts: DataFrame, by: list[str], score: str, value: str, par
     n_parts = partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probs = [i / n_parts for i in range(1, n_parts)]
     bounds = sorted(set(counts.agg(F.percentile_approx(F.col(score).cast("double"), probs, 10000)).first()[0] or []))
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + (F.col(score) >= F.lit(b)).cast("int")
-    keyed = counts.withColumn("__bucket", bucket)
+    edges = F.lit(bounds) if bounds else F.array().cast("array<double>")
+    keyed = counts.withColumn("__bucket", F.size(F.filter(edges, lambda b: F.col(score) >= b)))
     inside = Window.partitionBy("__bucket", *by).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     local = keyed.withColumn("__local", F.coalesce(F.sum(value).over(inside), F.lit(0)))
     totals = keyed.groupBy("__bucket", *by).agg(F.sum(value).alias("__tot"))

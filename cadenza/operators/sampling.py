@@ -4,10 +4,10 @@ Drawing items one after another with probability proportional to weight among th
 yet drawn is the same as an exponential race: item i gets key Eᵢ/wᵢ (Eᵢ standard
 exponential) and the c smallest keys win. Only small keys matter, so the race runs up to a
 time τ chosen on the driver so that each user expects comfortably more than c items below
-it. Each item then draws, on its own, the users for whom its key falls below τ — a
-binomial count and a uniform choice of that many users, seeded by the item's hash — and
-those keys from the exponential truncated at τ. Work is proportional to the rows kept,
-not to users × items. Users left with fewer than c items continue the race past τ (the
+it. Each item then draws, on its own and for one range of users at a time, those for whom
+its key falls below τ — a binomial count and a uniform choice of that many users, seeded by
+the item's hash and the range — and their keys from the exponential truncated at τ. Work is
+proportional to the rows kept, not to users × items. Users left with fewer than c items continue the race past τ (the
 exponential is memoryless, so keys above τ are τ plus a fresh exponential); the last
 round runs to infinity, so every user gets min(c, items) items and the result is exact.
 """
@@ -25,6 +25,7 @@ from cadenza.operators.ids import dense_codes
 from cadenza.sources.tables import materialize
 
 _GRID = 48
+_RANGE = 1 << 16  # users drawn for in one step, which bounds the memory that a popular item takes
 
 
 def _race_time(items: DataFrame, target: float) -> float:
@@ -41,26 +42,33 @@ def _race_time(items: DataFrame, target: float) -> float:
     return math.inf
 
 
+def _frame(users: list, items: list, keys: list) -> pd.DataFrame:
+    return pd.DataFrame({"user_idx": np.concatenate(users), "item": np.concatenate(items), "key": np.concatenate(keys)})
+
+
 def _entrants(seed: int, round_no: int, users: int, start: float, stop: float):
     """Per batch of items: (user_idx, item, key) for users whose key for the item lies in [start, stop)."""
     def run(batches):
         for pdf in batches:
             us, its, ks = [], [], []
-            for item, w, h in zip(pdf["item"], pdf["weight"], pdf["h"]):
-                h = int(h) & 0xFFFFFFFFFFFFFFFF
-                rng = np.random.default_rng([seed, round_no, h & 0xFFFFFFFF, h >> 32])
+            for item, w, h, part in zip(pdf["item"], pdf["weight"], pdf["h"], pdf["part"]):
+                h, first = int(h) & 0xFFFFFFFFFFFFFFFF, int(part) * _RANGE
+                here = min(_RANGE, users - first)
+                rng = np.random.default_rng([seed, round_no, h & 0xFFFFFFFF, h >> 32, int(part)])
                 q = 1.0 if math.isinf(stop) else -math.expm1(-w * (stop - start))
-                m = int(rng.binomial(users, q)) if q < 1.0 else users
+                m = int(rng.binomial(here, q)) if q < 1.0 else here
                 if m == 0:
                     continue
-                idx = rng.choice(users, size=m, replace=False) if m < users else np.arange(users)
+                idx = first + (rng.choice(here, size=m, replace=False) if m < here else np.arange(here))
                 v = rng.random(m)
                 us.append(idx.astype(np.int64))
                 its.append(np.full(m, item, dtype=object))
                 ks.append(start - np.log1p(-v * q) / w)
+                if sum(map(len, us)) >= _RANGE:
+                    yield _frame(us, its, ks)
+                    us, its, ks = [], [], []
             if us:
-                yield pd.DataFrame({"user_idx": np.concatenate(us), "item": np.concatenate(its),
-                                    "key": np.concatenate(ks)})
+                yield _frame(us, its, ks)
     return run
 
 
@@ -75,7 +83,7 @@ def sample_without_replacement(items: DataFrame, users: DataFrame, seed: int = 4
     n_items = items.count()
     most = users.agg(F.max("need")).first()[0] or 0
     target = min(float(n_items), margin * most + 20.0)
-    tau = math.inf if n_items <= 2 * most else _race_time(items, target)
+    tau = _race_time(items, target)
     pending = users
     start = 0.0
     kept = None
@@ -83,7 +91,9 @@ def sample_without_replacement(items: DataFrame, users: DataFrame, seed: int = 4
         stop = tau if round_no < max_rounds - 1 else math.inf
         coded = dense_codes(pending, "user", "user_idx")
         size = coded.count()
-        drawn = (items.mapInPandas(_entrants(seed, round_no, size, start, stop), "user_idx long, item string, key double")
+        ranges = F.explode(F.sequence(F.lit(0), F.lit(max(0, size - 1) // _RANGE))).alias("part")
+        dealt = items.select("*", ranges).repartition("item", "part")
+        drawn = (dealt.mapInPandas(_entrants(seed, round_no, size, start, stop), "user_idx long, item string, key double")
                  .join(coded, "user_idx").select("user", "item", "key"))
         if kept is not None:
             drawn = drawn.join(kept.select("user", "item"), ["user", "item"], "left_anti")

@@ -18,14 +18,18 @@ from cadenza.sources.tables import load, publish_dataset, work_dir
 JOB_VERSION = "1"
 
 
-def chart_tracks(chart: DataFrame) -> DataFrame:
-    """(track_id, artist, title, year, streams): chart rows with artist, streams and year, merged by id."""
+def chart_songs(chart: DataFrame) -> DataFrame:
+    """Chart rows that have artist, streams and year, with ``title`` and the ``track_id`` that the three make."""
     _, title = text.split_artist_title(F.col("artist_and_title"))
     rows = (chart.where(F.col("artist").isNotNull() & F.col("streams").isNotNull() & F.col("year").isNotNull())
-            .select("artist", title.alias("title"), F.col("year").cast("int").alias("year"), "streams"))
-    keyed = rows.withColumn("track_id", uuid5_url(F.concat_ws("|", "artist", "title", F.col("year").cast("string"))))
-    return keyed.groupBy("track_id").agg(F.min("artist").alias("artist"), F.min("title").alias("title"),
-                                         F.min("year").alias("year"), F.sum("streams").alias("streams"))
+            .withColumn("title", title).withColumn("year", F.col("year").cast("int")))
+    return rows.withColumn("track_id", uuid5_url(F.concat_ws("|", "artist", "title", F.col("year").cast("string"))))
+
+
+def chart_tracks(chart: DataFrame) -> DataFrame:
+    """(track_id, artist, title, year, streams): :func:`chart_songs` merged by id."""
+    return chart_songs(chart).groupBy("track_id").agg(F.min("artist").alias("artist"), F.min("title").alias("title"),
+                                                      F.min("year").alias("year"), F.sum("streams").alias("streams"))
 
 
 def draw_interactions(tracks: DataFrame, users: int = 10000, lo: int = 50, hi: int = 100, rate: float = 1.5,
