@@ -167,6 +167,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store it lies."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def table_versions(spark: SparkSession, path: str) -> list[int]:
     """Committed version numbers of a versioned table, ascending (a version counts once its _SUCCESS exists)."""
     fs, root = _fs(spark, path)

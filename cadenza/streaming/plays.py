@@ -1,22 +1,24 @@
 """Streaming play totals over history files as they arrive.
 
 Each job is a stateful streaming aggregation without a watermark, so rows that arrive
-late (days behind others) still update their own user or day cell. Changed cells of each
-micro-batch are merged into a versioned totals table by key, the batch id deciding which
-version of a cell is newest. The streaming checkpoint holds the offsets and the
-aggregation state, so a restart resumes after the last committed batch; a batch that is
-replayed after a failure writes the same cells again, which the merge absorbs.
+late (days behind others) still update their own user or day cell. Each micro-batch adds its
+changed cells to a change log, and the end of a run merges what is new there into a versioned
+totals table by key, the batch id deciding which version of a cell is newest. The streaming
+checkpoint holds the offsets and the aggregation state, so a restart resumes after the last
+committed batch; a batch that is replayed after a failure logs the same cells again, which
+the merge absorbs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadenza.functions.genres import primary_genre
 from cadenza.operators.catalog import catalogue_view
 from cadenza.operators.upsert import merge_latest
-from cadenza.sources.tables import SCHEMAS, read_latest_version
+from cadenza.sources.tables import SCHEMAS, path_exists, read_latest_version
 
 
 def history_stream(spark: SparkSession, folder: str, pattern: str = "history*.parquet",
@@ -48,15 +50,26 @@ def daily_track_cells(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def run_into_table(aggregate: DataFrame, key: list[str], table_path: str, checkpoint: str) -> DataFrame:
-    """Run a streaming aggregate over all available input, merging changed cells into ``table_path``."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), table_path, key, "batch_id")
+    """Run a streaming aggregate over all available input and bring the table at ``table_path`` up to date.
 
-    query = (aggregate.writeStream.outputMode("update").foreachBatch(merge)
+    The table is rewritten once a run, not once a batch. Without any input it is empty.
+    """
+    spark, log = aggregate.sparkSession, f"{table_path}/changes"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(f"{log}/batch_id={batch_id}")
+
+    query = (aggregate.writeStream.outputMode("update").foreachBatch(add)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    table = read_latest_version(aggregate.sparkSession, table_path)
-    return table.drop("batch_id") if table is not None else None
+    table = read_latest_version(spark, table_path)
+    if path_exists(spark, log):
+        merged = -1 if table is None else table.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+        fresh = spark.read.schema(T.StructType([*aggregate.schema, T.StructField("batch_id", T.LongType())])).parquet(log)
+        fresh = fresh.where(F.col("batch_id") > merged)
+        if table is None or not fresh.isEmpty():
+            table = merge_latest(fresh, table_path, key, "batch_id")
+    return spark.createDataFrame([], aggregate.schema) if table is None else table.drop("batch_id")
 
 
 def user_play_totals(spark: SparkSession, folder: str, table_path: str, checkpoint: str,
