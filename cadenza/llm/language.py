@@ -79,7 +79,7 @@ def train(texts: list[np.ndarray], labels: list[str], dims: int = 16, epochs: in
     steps, done = epochs * -(-len(fit) // batch), 0
     for _ in range(epochs):
         for at in range(0, len(fit), batch):
-            rows = rng.permutation(fit)[:batch] if at == 0 else fit[at:at + batch]
+            rows = fit[at:at + batch]
             step, done = rate * (1 - done / steps), done + 1
             size = np.array([len(texts[i]) for i in rows])
             grams, first = np.concatenate([texts[i] for i in rows]), np.r_[0, np.cumsum(size)[:-1]]
