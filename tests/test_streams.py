@@ -33,3 +33,9 @@ def test_restart_counts_each_file_once(spark, small, tmp_path):
     plays.user_play_totals(spark, str(folder), table, cp)
     got = plays.user_play_totals(spark, str(folder), table, cp)
     assert_same_rows(got.collect(), duck(small, streams.STREAMING_USER_PLAY_TOTALS_SQL))
+
+
+def test_stream_without_files_gives_an_empty_table(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    got = plays.user_play_totals(spark, str(tmp_path / "in"), str(tmp_path / "table"), str(tmp_path / "cp"))
+    assert got.columns == ["user_id", "rows", "plays", "first_logged_at", "last_logged_at"] and got.isEmpty()
