@@ -3,7 +3,7 @@
 Documents are added up by membership pattern (the set of sources they belong to). A min-cost flow on that small
 network routes words from patterns to source quotas; reading a pattern once more costs more each time,
 so repetition is spread as evenly as the quotas allow. Inside a pattern, documents are then
-chosen in a seeded random order.
+chosen in a seeded random order, passing over those that don't fit any more.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cadenza.sources.tables import RunTables, table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
-_SLICES = 4096
+_END = (1 << 63) - 1
 
 
 def words(text: Column) -> Column:
@@ -82,14 +82,44 @@ def route(sizes: dict[tuple, int], quotas: dict[str | None, float], most: int =
     return flow
 
 
-def _fill(rest: int, sizes: list[tuple[int, object]]) -> list[object]:
-    """Keys of documents that fill ``rest`` closely, the largest fitting one first."""
-    out = []
-    for size, key in sorted(sizes, key=lambda x: -x[0]):
-        if 0 < size <= rest:
-            out.append(key)
-            rest -= size
-    return out
+def _chosen(rows: DataFrame, goals: dict[tuple, int]) -> dict[tuple, list[tuple[int, int, int]]]:
+    """Choose documents of each pattern in random order, each one that still fits into what is left of the goal.
+
+    ``rows`` has sources, turn, slice (the leading bits of turn), size and unit (size of all rows of that turn). The
+    result has spans (after, before, room) for each pattern: between two turns, units up to ``room`` are chosen. A span
+    ends at a document that doesn't fit. What is left then is less than its size, so a few spans do.
+    """
+    spans, at = {p: [] for p in goals}, {p: (-1, n) for p, n in goals.items() if n > 0}
+    while at:
+        now = rows.sparkSession.createDataFrame([(list(p), *x) for p, x in at.items()], "sources array<string>, after long, room long")
+        fitting = rows.join(F.broadcast(now), "sources").where("turn > after and unit between 1 and room")
+        held = {}
+        for r in fitting.groupBy("sources", "slice").agg(F.sum("size").alias("n")).collect():  # at most 4096 a pattern
+            held.setdefault(tuple(r.sources), {})[r.slice] = r.n
+        full = []
+        for p, (after, room) in at.items():
+            left = room
+            for s in sorted(held.get(p, ())):
+                if held[p][s] > left:
+                    full.append((list(p), s, left))
+                    break
+                left -= held[p][s]
+            else:
+                spans[p].append((after, _END, room))
+        if not full:
+            break
+        # Only the slice in which the room runs out is added up row by row.
+        cut = fitting.join(F.broadcast(rows.sparkSession.createDataFrame(full, "sources array<string>, slice int, left long")), ["sources", "slice"])
+        running = F.sum("size").over(Window.partitionBy("sources").orderBy("turn").rangeBetween(Window.unboundedPreceding, 0))
+        ends = cut.withColumn("n", running).where("n > left").groupBy("sources").agg(
+            F.min(F.struct("turn", (F.col("left") - F.col("n") + F.col("unit")).alias("left"))).alias("end")).collect()
+        before, at = at, {}
+        for r in ends:
+            p = tuple(r.sources)
+            spans[p].append((before[p][0], r.end.turn, before[p][1]))
+            if r.end.left:
+                at[p] = (r.end.turn, r.end.left)
+    return spans
 
 
 def mix(docs: DataFrame, quotas: dict[str | None, float], key: str = "doc_id", size: str = "size",
@@ -99,56 +129,30 @@ def mix(docs: DataFrame, quotas: dict[str | None, float], key: str = "doc_id", s
     ``sources`` is the array of sources that a document belongs to (null elements allowed, order and repeats don't
     matter); a null or empty array belongs to none and is never taken. ``quotas`` are words per source. The choice
     depends only on keys, sizes and the seed, so reruns agree; repeated rows of one key share their fate.
-    Other columns are dropped. The patterns must be few enough for the driver, as sources are.
+    Other columns are dropped. The patterns must be few enough for the driver, as sources are. A pattern misses its
+    share by less than the size up to which documents hold half of its words.
     """
     spark, run = docs.sparkSession, RunTables(docs.sparkSession, "mixing")
     member = F.sort_array(F.array_distinct(F.coalesce(F.col(sources), F.array().cast("array<string>"))))
     rows = run.write(docs.select(F.col(key).alias("key"), F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"),
-                                 member.alias("sources"), F.xxhash64(F.lit(seed), key).alias("turn")), "rows")
-    rows = rows.withColumn("slice", F.shiftrightunsigned("turn", 52).cast("int"))
+                                 member.alias("sources"), F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1).alias("turn")), "rows")
     sizes = {tuple(r.sources): r.n for r in rows.groupBy("sources").agg(F.sum("size").alias("n")).collect()}
     flow = route(sizes, quotas, most)
     whole = {p: min(most, flow[p] // n) if n else 0 for p, n in sizes.items()}
     rest = {p: flow[p] - whole[p] * n for p, n in sizes.items()}
 
-    # Whole slices of the random order are taken while they fit; the next one is taken row by row.
-    held = {}
-    for r in rows.groupBy("sources", "slice").agg(F.sum("size").alias("n")).collect():  # at most 4096 a pattern
-        held.setdefault(tuple(r.sources), {})[r.slice] = r.n
-    plan = []
-    for p, slices in held.items():
-        left, last = rest[p], _SLICES
-        for s in sorted(slices):
-            if slices[s] > left:
-                last = s
-                break
-            left -= slices[s]
-        plan.append((list(p), whole[p], last if rest[p] else -1, left if rest[p] else 0))
-    schema = "sources array<string>, whole int, last int, left long"
-    plan = F.broadcast(spark.createDataFrame(plan, schema))  # a row for each pattern
-    rows = rows.join(plan, "sources")
-    cut = rows.where("slice = last")
-    running = F.sum("size").over(Window.partitionBy("sources").orderBy("turn", "key").rangeBetween(Window.unboundedPreceding, 0))
-    cut = run.write(cut.withColumn("fits", running <= F.col("left")), "cut")
-
-    # A few untaken documents of each size class then fill what the last slice left open.
-    open_now = {tuple(r.sources): r.left - (r.n or 0) for r in
-                cut.groupBy("sources", "left").agg(F.sum(F.when(F.col("fits"), F.col("size"))).alias("n")).collect()}
-    gaps = F.broadcast(spark.createDataFrame([(list(p), n) for p, n in open_now.items()], "sources array<string>, gap long"))
-    untaken = rows.where("slice > last").select("key", "size", "sources", "turn").unionByName(
-        cut.where("not fits").select("key", "size", "sources", "turn")).join(gaps, "sources").where("size between 1 and gap")
-    by_class = Window.partitionBy("sources", F.floor(F.log2("size"))).orderBy("turn", "key")
-    change: dict[tuple, list] = {}
-    for r in untaken.withColumn("n", F.row_number().over(by_class)).where("n <= 4").collect():  # at most 4 a class
-        change.setdefault(tuple(r.sources), []).append((r.size, r.key))
-    added = [(k,) for p, found in change.items() for k in _fill(open_now[p], found)]
-    added = F.broadcast(spark.createDataFrame(added, f"key {rows.schema['key'].dataType.simpleString()}").withColumn("added", F.lit(1)))
-
-    fits = cut.where("fits").select(F.col("sources").alias("s"), F.col("turn").alias("t")).groupBy("s").agg(F.max("t").alias("upto"))
-    extra = (F.col("slice") < F.col("last")) | ((F.col("slice") == F.col("last")) & (F.col("turn") <= F.col("upto")))
-    passes = F.col("whole") + F.when(F.coalesce(extra, F.lit(False)) | F.col("added").isNotNull(), 1).otherwise(0)
-    return (rows.join(F.broadcast(fits), rows.sources == F.col("s"), "left").join(added, "key", "left")
-            .select(F.col("key").alias(key), "size", "sources", passes.cast("int").alias("passes")))
+    repeated = rows.groupBy("sources", "turn").agg(F.count("*").alias("n"), F.sum("size").alias("unit")).where("n > 1").drop("n")
+    rows = run.write(rows.join(repeated, ["sources", "turn"], "left").withColumn("unit", F.coalesce("unit", "size"))
+                     .withColumn("slice", F.shiftright("turn", 51).cast("int")), "units")
+
+    # The smaller part is chosen, be it taken or left out: then a long document passed over leaves enough others.
+    leave = {p: 2 * rest[p] > n for p, n in sizes.items()}
+    spans = _chosen(rows, {p: n - rest[p] if leave[p] else rest[p] for p, n in sizes.items()})
+    plan = spark.createDataFrame([(list(p), whole[p], leave[p], spans[p]) for p in sizes],
+                                 "sources array<string>, whole int, leave boolean, spans array<struct<after: long, before: long, room: long>>")
+    chosen = (F.col("unit") > 0) & F.exists("spans", lambda s: (F.col("turn") > s["after"]) & (F.col("turn") < s["before"]) & (F.col("unit") <= s["room"]))
+    return (rows.join(F.broadcast(plan), "sources")  # a row for each pattern
+            .select(F.col("key").alias(key), "size", "sources", (F.col("whole") + (chosen != F.col("leave")).cast("int")).alias("passes")))
 
 
 def _weighed(docs: DataFrame) -> tuple[DataFrame, dict, dict]:

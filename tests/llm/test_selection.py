@@ -70,6 +70,15 @@ def test_mix_meets_targets(spark, odd_docs, no_docs):
     assert mixing.mix_documents(no_docs).count() == 0
 
 
+def test_mix_meets_targets_beside_very_long_documents(spark):
+    rows = [(i, 5000 if i < 24 else 20 + i % 50, [f"s{i % 24}"]) for i in range(24 * 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, size long, sources array<string>")
+    sizes = {f"s{i}": sum(n for _, n, s in rows if s == [f"s{i}"]) for i in range(24)}
+    quotas = {s: round(n * (0.3, 0.5, 0.9)[i % 3]) for i, (s, n) in enumerate(sizes.items())}
+    taken = dict(mixing.mix(docs, quotas).groupBy(F.col("sources")[0]).agg(F.sum(F.col("passes") * F.col("size"))).collect())
+    assert all(abs(taken[s] - n) < 70 for s, n in quotas.items())
+
+
 def test_shards_have_exact_sizes_and_a_uniform_order(spark, odd_docs, no_docs):
     got = shards.shuffle_into_shards(spark.range(10000).repartition(5), 7, block_rows=300).collect()
     assert sorted(r.id for r in got) == list(range(10000))
