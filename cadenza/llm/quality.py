@@ -1,7 +1,7 @@
 """Text quality by a vote of the most similar labelled texts.
 
-A text becomes a vector of surface features: which kinds of characters follow each other, and how often its
-words repeat. Weighted by rarity and projected on the leading singular vectors of labelled texts (latent
+A text becomes a vector of its words and word pairs and of surface features: which kinds of characters follow
+each other, and how often words repeat. Weighted by rarity and projected on the leading singular vectors of labelled texts (latent
 semantic analysis), it is compared with every labelled vector by exact cosine products, block by block. The nearest
 neighbours vote with their labels, weighted by similarity.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,11 +19,22 @@ from pyspark.sql import functions as F
 from cadenza.llm.pieces import small_batches
 from cadenza.sources.tables import table_path
 
-GRAMS = 2048
+GRAMS, WORDS = 2048, 8192
+WIDTH = GRAMS + 2 + WORDS
 _BLOCK = 1 << 20
 # Kinds of bytes: 0 white space, 1 lower-case or non-ASCII, 2 upper-case, 3 digit; every other symbol is its own kind.
 KIND = np.array([0 if c in b" \t\n\x0b\x0c\r" else 1 if c > 127 or chr(c).islower() else 2 if chr(c).isupper()
                  else 3 if chr(c).isdigit() else c for c in range(256)], np.uint32)
+# Words are runs of letters and digits, A-Z in lower case.
+_SPELLED = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
+
+
+def vocabulary(text: str) -> np.ndarray:
+    """Square roots of the shares of hashed words and pairs of neighbouring words in a whole text."""
+    words = np.fromiter(map(crc32, text.encode("utf-8", "surrogatepass").translate(_SPELLED).split()), np.uint32)
+    key = np.concatenate([words, words[:-1] * np.uint32(0x85EBCA6B) + words[1:] + np.uint32(1)])
+    mixed = (key ^ (key >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+    return np.sqrt(np.bincount(mixed >> np.uint32(19), minlength=WORDS) / max(1, len(key))).astype(np.float32)
 
 
 def surface(text: str) -> np.ndarray:
@@ -46,9 +58,13 @@ def surface(text: str) -> np.ndarray:
     return np.sqrt(np.concatenate([counts / max(1, 4 * len(data)), np.array(repeats) / max(1, len(words))])).astype(np.float32)
 
 
+def features_of(text: str) -> np.ndarray:
+    return np.concatenate([surface(text), vocabulary(text)])
+
+
 @dataclass
 class QualityModel:
-    """``project`` maps surface features to latent ones; ``vectors`` (unit length), ``good`` and ``weight`` are
+    """``project`` maps features to latent ones; ``vectors`` (unit length), ``good`` and ``weight`` are
     the labelled texts; ``share`` of all labelled texts are good."""
 
     project: np.ndarray
@@ -91,19 +107,23 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = 1000,
     def features(batches):
         import pyarrow as pa
         for batch in batches:
-            found = [surface(x.as_py() or "") for x in batch.column(1)]
+            found = [features_of(x.as_py() or "") for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.float32()))], names=["good", "features"])
 
     table = rows.mapInArrow(features, "good int, features array<float>").toArrow()
-    x = np.array(table["features"].combine_chunks().values, np.float32).reshape(-1, GRAMS + 2)
+    x = np.array(table["features"].combine_chunks().values, np.float32).reshape(-1, WIDTH)
     good = table["good"].to_numpy().astype(float)
     if not len(good):
-        return QualityModel(np.zeros((GRAMS + 2, 1), np.float32), np.zeros((0, 1), np.float32), good, good, 0.5)
-    order = np.lexsort([*x[:, :8].T, good])  # tasks may end in any order
+        return QualityModel(np.zeros((WIDTH, 1), np.float32), np.zeros((0, 1), np.float32), good, good, 0.5)
+    order = np.lexsort([[crc32(v) for v in x], good])  # tasks may end in any order
     x, good = x[order], good[order]
-    rarity = np.log((1 + len(x)) / (1 + (x > 0).sum(0))) + 1
-    _, _, axes = np.linalg.svd(x * rarity - (x * rarity).mean(0), full_matrices=False)
-    model = QualityModel((rarity[:, None] * axes[:dims].T).astype(np.float32), x[:0], good, good, counts.get(1, 0) / sum(counts.values()))
+    rarity = (np.log((1 + len(x)) / (1 + (x > 0).sum(0))) + 1).astype(np.float32)
+    centred = x * rarity
+    centred -= centred.mean(0)
+    squares, left = np.linalg.eigh((centred @ centred.T).astype(float))  # the singular vectors of far more features than texts
+    top = [i for i in np.argsort(-squares)[:dims] if squares[i] > 1e-6 * squares[-1]]
+    axes = centred.T @ (left[:, top] / np.sqrt(squares[top])).astype(np.float32)
+    model = QualityModel(rarity[:, None] * axes, x[:0], good, good, counts.get(1, 0) / sum(counts.values()))
     model.vectors = model.latent(x)
     model.weight = np.where(good == 1, counts.get(1, 0) / max(1, good.sum()), counts.get(0, 0) / max(1, (1 - good).sum()))
     return model
@@ -120,7 +140,7 @@ def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id", tex
         for batch in batches:
             for at in range(0, batch.num_rows, rows):
                 part = batch.slice(at, rows)
-                found = np.array([surface(x.as_py() or "") for x in part.column(1)])
+                found = np.array([features_of(x.as_py() or "") for x in part.column(1)])
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(model.scores(found).astype(float))], names=[key, "score"])
 
     return docs.select(key, text).mapInArrow(score, f"`{key}` {docs.schema[key].dataType.simpleString()}, score double")

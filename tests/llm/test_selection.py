@@ -42,6 +42,16 @@ def test_quality_vote(spark, write, no_docs):
     assert quality.score_quality(no_docs, model).count() == 0
 
 
+def test_quality_shows_in_the_vocabulary(spark):
+    """Both kinds of made-up texts have the same shape and differ in their words only."""
+    rng = np.random.default_rng(5)
+    words = [["".join(rng.choice(list("abcdefghij"), 5)) for _ in range(60)] for _ in range(2)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(words[i % 2], 40))) for i in range(300)], "doc_id long, text string")
+    labels = docs.where("doc_id < 200").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    got = quality.score_quality(docs.where("doc_id >= 200"), quality.fit_quality_model(docs, labels)).collect()
+    assert np.mean([(r.score >= 0.5) == bool(r.doc_id % 2) for r in got]) > 0.95
+
+
 def test_targets_share_what_small_sources_leave():
     got = mixing.targets({"b": 100, None: 1000, "a": 10})
     assert got == {"a": 20.0, "b": 200.0, None: 1.5 * 1110 - 220}
