@@ -1,4 +1,4 @@
-"""Secrets in texts: candidate strings found by a wide pattern, false positives removed by a random forest.
+"""Secrets in texts: candidate strings found by a wide pattern or by the name they are assigned to, false positives removed by a random forest.
 
 The forest judges a candidate by its length, how its characters change kind, how much of it is dictionary
 words, the path of the text it stands in and the words before it. It learns from labelled findings. Everything
@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Twelve or more characters of keys and encoded bytes, with a digit among them, not cut out of a longer run.
-CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9])[A-Za-z0-9+/_\-]{12,}+={0,2}"
+_ENCODED = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9])[A-Za-z0-9+/_\-]{12,}+={0,2}"
+# A place behind an assignment to a name such as password or api_key; the short conditions rule out most places cheaply.
+_ASSIGNED = (r"""(?<=[\s=:>"'`])(?<=[=:>]\s{0,4}["'`]?)(?<=(?i:passw|passphrase|pwd|secret|token|key|credential)"""
+             r"""[\w\-]{0,20}["'`\]]{0,2}\s{0,4}[=:]{1,3}>?\s{0,4}["'`]?)""")
+# What is assigned: all between quotes, or else up to white space, a quote, a closing comma or the next parameter of a URL.
+_VALUE = (r"""(?:(?<=")(?:[^"\\\r\n]++|\\.)++|(?<=')(?:[^'\\\r\n]++|\\.)++|(?<=`)(?:[^`\\\r\n]++|\\.)++"""
+          r"""|(?<!["'`])(?![=:>])(?:[^\s"'`&,;]++|[,;](?![\s"'`]|$)|&(?![\w.\-]{1,40}=))++)""")
+CANDIDATE = f"{_ASSIGNED}{_VALUE}|{_ENCODED}"
 # Parts of paths whose keys are mostly made up.
 PLAIN_PATHS = r"(?i)test|example|sample|fixture|mock|doc"
 _BEFORE = 60

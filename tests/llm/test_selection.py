@@ -120,3 +120,16 @@ def test_secrets_are_told_from_other_strings(spark, write, odd_docs):
     assert secrets.scan(odd_docs, model).count() == 0
     nothing = secrets.fit_secret_model(found.limit(0).withColumn("is_secret", F.lit(1)))
     assert secrets.scan(docs, nothing).where("is_secret").count() == 300
+
+
+def test_assigned_secrets_of_any_form_are_candidates(spark):
+    """The passwords and keys are made up."""
+    lines = {'password = "a!b c"': ["a!b c"], "pwd: hunter": ["hunter"], "API_KEY=QWERTYUIOPASDFGH": ["QWERTYUIOPASDFGH"],
+             "{'secret': 'p@ss.w0rd$', 'n': 1}": ["p@ss.w0rd$"], "/get?token=ab.c&key=d#e": ["ab.c", "d#e"],
+             '{"key":12,"x":"y"}': ["12"], 'token: ""': [], "the key to the house": [], r'secret="a\"b"': [r'a\"b']}
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {i: [] for i in range(len(lines))}
+    for r in secrets.candidates(docs).orderBy("doc_id", "start").collect():
+        got[r.doc_id].append(r.value)
+        assert list(lines)[r.doc_id][r.start:].startswith(r.value)
+    assert list(got.values()) == list(lines.values())
