@@ -170,25 +170,25 @@ def frequent_shingles(texts: DataFrame, share: float, block: int = 500_000) -> t
 
 
 def _points(texts: DataFrame, often: np.ndarray, leaders: np.ndarray) -> DataFrame:
-    """For each document its set size, a digest of the set, its point, and where the first shingles of the set lead."""
+    """For each document (member, text, id) its set size, a digest of the set, its point, and where the first shingles of the set lead."""
     def run(batches):
         import pyarrow as pa
         shingler = Shingler()
         for batch in batches:
             out = []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for member, text, key in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 s = shingler(text.as_py() or "")
                 first = len(s) - -(-3 * len(s) // 4) + (len(s) > 0)
                 at = np.minimum(np.searchsorted(often, s), max(0, len(often) - 1))
                 known = often[at] == s if len(often) else np.zeros(len(s), bool)
                 rare = s[~known][:first]
                 led = np.unique(leaders[at[known]][:first - len(rare)])
-                out.append((key, len(s), hashlib.md5(s.tobytes()).digest(), counted(s).astype("<u2").tobytes(), rare.view(np.int64), led))
+                out.append((member, len(s), hashlib.md5(s.tobytes()).digest(), counted(s).astype("<u2").tobytes(), rare.view(np.int64), led, key))
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
-                zip(*out) if out else [[]] * 6, (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())))],
-                names=["member", "n", "digest", "point", "rare", "led"])
+                zip(*out) if out else [[]] * 7, (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64()))],
+                names=["member", "n", "digest", "point", "rare", "led", "id"])
 
-    return texts.mapInArrow(run, "member long, n long, digest binary, point binary, rare array<long>, led array<long>")
+    return texts.mapInArrow(run, "member long, n long, digest binary, point binary, rare array<long>, led array<long>, id long")
 
 
 def _partnered(batches) -> Iterator:
@@ -250,8 +250,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     small_batches(docs.sparkSession)
     run = RunTables(docs.sparkSession, "ngram_join")
-    texts = docs.select(F.col(key).cast("long").alias("member"), F.col(text).alias("text"))
-    known = texts.where("member is not null")
+    # A key may repeat with other texts, so key and text together name a member.
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).select(
+        F.when(F.col("id").isNotNull(), F.xxhash64("id", "text")).alias("member"), "text", "id")
+    known = texts.where("id is not null and text is not null").select("member", "text")
     points = run.write(_points(texts, *frequent_shingles(known, share)), "points")
 
     # Equal sets are linked outright; only the least document of each goes on.
@@ -279,9 +281,14 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     sets = ["group", "low", "high"]
     open_sets = named.groupBy(sets).agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select(sets)
     links = joined.unionByName(_links(named.join(open_sets, sets), known))
-    found = components(links.unionByName(copies.select(F.col("member").alias("a"), F.col("first").alias("b"))), run)
-    return (points.join(found.withColumnRenamed("node", "member"), "member", "left")
-            .select(F.col("member").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "member").alias("component_id")))
+    repeated = (points.where("id is not null").groupBy("id").agg(F.min("member").alias("b"), F.max("member").alias("last"))
+                .where("b != last").select("id", "b"))
+    links = (links.unionByName(copies.select(F.col("member").alias("a"), F.col("first").alias("b")))
+             .unionByName(points.join(repeated, "id").select(F.col("member").alias("a"), "b")))
+    found = points.select("member", "id", "n").join(components(links, run).withColumnRenamed("node", "member"), "member", "left")
+    least = found.where("component_id is not null").groupBy("component_id").agg(F.min("id").alias("least"))
+    return (found.join(least, "component_id", "left")
+            .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id")))
 
 
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

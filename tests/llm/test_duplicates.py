@@ -69,6 +69,14 @@ def test_similar_documents_match_brute_force(spark, write, share, block):
     assert {tuple(r) for r in got} == _expected(rows) and len(got) == len(rows)
 
 
+def test_repeated_ids_keep_the_links_of_each_text(spark, write):
+    texts = [write(i, 80) for i in range(20)]
+    rows = [(i % 10, t) for i, t in enumerate(texts)] + [(100 + i, t + " tail") for i, t in enumerate(texts)]
+    rows += [(i, None) for i in (3, 110)]
+    got = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows) and all(r.component_id == r.doc_id % 10 for r in got)
+
+
 def test_blocks_of_long_texts_change_nothing(write):
     text = write(8, 3000)
     assert (ngram_join.Shingler(block=64)(text) == ngram_join.Shingler()(text)).all()
