@@ -64,10 +64,14 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - size)], values[width - size:])
 
 
-def _edges(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First positions and ends of the runs of True."""
+def _edges(inside: np.ndarray, breaks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """First positions and ends of the runs of True, which also end at ``breaks``."""
     change = np.flatnonzero(np.diff(inside.astype(np.int8), prepend=0, append=0))
-    return change[::2], change[1::2]
+    if breaks is None:
+        return change[::2], change[1::2]
+    inner = np.unique(breaks[(breaks > 0) & (breaks < len(inside))])
+    inner = inner[inside[inner] & inside[inner - 1]]
+    return np.sort(np.r_[change[::2], inner]), np.sort(np.r_[change[1::2], inner])
 
 
 def stretches(data: np.ndarray, is_start: np.ndarray, length: int, least: int) -> tuple[np.ndarray, ...]:
@@ -119,9 +123,26 @@ def _ranked(texts: DataFrame, length: int, least: int) -> DataFrame:
     return texts.select("doc", "part", "body").mapInArrow(run, "key long, digest long, doc long, part int, at int, n int")
 
 
-def _ranges(column) -> tuple[np.ndarray, ...]:
-    """List bounds, and the fields of the structs in an Arrow column of lists of structs."""
-    return column.offsets.to_numpy(), *[x.to_numpy() for x in column.values.flatten()]
+def _binary(data: np.ndarray, sizes: np.ndarray):
+    """An Arrow binary column of values of the given sizes, which stand one after another in ``data``."""
+    import pyarrow as pa
+    offsets = np.r_[0, np.cumsum(sizes)].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def _marked(size: int, first: np.ndarray, count: np.ndarray, sign: np.ndarray | int = 1) -> np.ndarray:
+    """Which of ``size`` positions the ranges hold, those of sign -1 taking away from the others."""
+    marks = np.zeros(size + 1, np.int32)
+    np.add.at(marks, first, sign)
+    np.add.at(marks, first + count, -sign)
+    return np.cumsum(marks[:-1], dtype=np.int32) > 0
+
+
+def _placed(column, edges: np.ndarray, part: np.ndarray | int = 0) -> tuple[np.ndarray, ...]:
+    """The ranges in a column of lists, their places counted from the first byte of the batch."""
+    row = np.repeat(np.arange(len(column)), np.diff(column.offsets.to_numpy()))
+    at, *others = [x.to_numpy() for x in column.flatten().flatten()]
+    return at + (edges[:-1] - part)[row], *others
 
 
 def _cut_out(texts: DataFrame, ranges: DataFrame, on: list[str], least: int, outside: bool) -> DataFrame:
@@ -133,23 +154,17 @@ def _cut_out(texts: DataFrame, ranges: DataFrame, on: list[str], least: int, out
     def run(batches):
         import pyarrow as pa
         for batch in batches:
-            bounds, at, n = _ranges(batch.column(3))
-            docs, parts, bodies = [], [], []
-            for i, (doc, part) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
-                body = batch.column(2)[i].as_buffer()
-                if len(body) < least:
-                    continue
-                marks = np.zeros(len(body) - least + 2, np.int32)
-                a, b = at[bounds[i]:bounds[i + 1]] - part, n[bounds[i]:bounds[i + 1]]
-                np.add.at(marks, a, 1)
-                np.add.at(marks, a + b, -1)
-                inside = np.cumsum(marks[:-1]) > 0
-                for first, end in zip(*(x.tolist() for x in _edges(inside != outside))):
-                    docs.append(doc)
-                    parts.append(part + first)
-                    bodies.append(memoryview(body)[first:end + least - 1])
-            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(parts, pa.int32()), pa.array(bodies, pa.binary())],
-                                             names=["doc", "part", "body"])
+            data, edges = _bodies(batch.column(2))
+            doc, part = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            inside = _marked(len(data), *_placed(batch.column(3), edges, part))
+            if outside:
+                inside = _marked(len(data), edges[:-1], np.maximum(np.diff(edges) - least + 1, 0)) & ~inside
+            first, end = _edges(inside)
+            row, end = np.searchsorted(edges, first, "right") - 1, end + least - 1
+            bodies = [data[a:b] for a, b in zip(first.tolist(), end.tolist())]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(doc[row]), pa.array((first - edges[row] + part[row]).astype(np.int32)),
+                _binary(np.concatenate(bodies) if bodies else data[:0], end - first)], names=["doc", "part", "body"])
 
     return met.mapInArrow(run, "doc long, part int, body binary")
 
@@ -166,7 +181,7 @@ def repeated_starts(texts: DataFrame, least: int, run: RunTables) -> DataFrame:
         F.count("*").alias("times"), F.min("doc").alias("doc"), F.min("at").alias("at"), F.min("n").alias("n")).where("times = 1")
     left = run.write(_cut_out(whole, alone, ["doc"], least, outside=True), "left0")
     found = left.select("doc", F.col("part").alias("at"), (F.octet_length("body") - least + 1).alias("n"), F.lit(1).alias("sign"))
-    for step, length in enumerate([first_length, *lengths]):
+    for step, length in enumerate(lengths):
         firsts = run.write(_ranked(left, length, least).groupBy("key", "digest").agg(
             F.min(F.struct("doc", "at", "n", "part")).alias("first")).select("key", "first.*"), f"firsts{step}")
         if length == least:
@@ -208,24 +223,17 @@ def remove_repeats(docs: DataFrame, least: int = 100, key: str = "doc_id", text:
     def cut(batches):
         import pyarrow as pa
         for batch in batches:
-            bounds, at, n, sign = _ranges(batch.column(2))
-            kept, removed = [], []
-            for i in range(batch.num_rows):
-                body = batch.column(1)[i].as_buffer()
-                mine = slice(bounds[i], bounds[i + 1])
-                marks = np.zeros(len(body) + 1, np.int32)
-                np.add.at(marks, at[mine], sign[mine])
-                np.add.at(marks, at[mine] + n[mine], -sign[mine])
-                first, end = _edges(np.cumsum(marks[:-1]) > 0)
-                cover = np.zeros(len(body) + 1, np.int32)
-                np.add.at(cover, first, 1)
-                np.add.at(cover, end + least - 1, -1)
-                gone = np.cumsum(cover[:-1]) > 0
-                kept.append(np.frombuffer(body, np.uint8)[~gone].tobytes() if len(first) else memoryview(body))
-                removed.append([{"start": a, "end": b} for a, b in zip(*(x.tolist() for x in _edges(gone)))])
+            data, edges = _bodies(batch.column(1))
+            first, end = _edges(_marked(len(data), *_placed(batch.column(2), edges)))
+            gone = _marked(len(data), first, end - first + least - 1)
+            first, end = _edges(gone, edges)
+            row = np.searchsorted(edges, first, "right") - 1
+            runs = pa.StructArray.from_arrays([pa.array((x - edges[row]).astype(np.int32)) for x in (first, end)], ["start", "end"])
+            left = np.r_[0, np.cumsum(~gone)][edges]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(kept, pa.binary()),
-                 pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))], names=["row", "kept", "spans"])
+                [batch.column(0), _binary(data[~gone], np.diff(left)),
+                 pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(edges))).astype(np.int32)), runs)],
+                names=["row", "kept", "spans"])
 
     schema = T.StructType([met.schema["row"], T.StructField("kept", T.BinaryType()), T.StructField("spans", spans)])
     return met.mapInArrow(cut, schema).select("row.*", "kept", "spans")

@@ -57,6 +57,13 @@ def test_blocks_do_not_change_the_result(spark, write, monkeypatch):
     check(rows, repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect(), 100)
 
 
+def test_removed_runs_end_with_their_document(spark, write):
+    body = write(9, 40)
+    docs = spark.createDataFrame([(i, body if i % 3 else None) for i in range(10)], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in repeats.remove_repeats(docs).collect()}
+    assert got == {i: [(0, len(body))] if i % 3 and i > 1 else [] for i in range(10)}
+
+
 def test_document_columns(spark, tmp_path, write):
     body = write(5, 60)
     spark.createDataFrame([(1, body), (2, body), (3, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
