@@ -2,38 +2,71 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cadenza.operators import approx
 from cadenza.operators.approx import approx_neighbours
 from cadenza.plans import recommend
 
 
+def jittered(spark, base, n):
+    """``n`` made-up unit vectors: tracks of the catalogue drawn at random and moved a little."""
+    known = np.array([r.vec for r in recommend._vectors(spark, base).collect()])
+    rng = np.random.default_rng(n)
+    points = known[rng.integers(0, len(known), n)] + rng.normal(size=(n, known.shape[1])) * 0.05
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def as_table(spark, points):
+    return spark.createDataFrame([(f"k{i:07d}", row.tolist()) for i, row in enumerate(points)], "key string, vec array<double>")
+
+
+def recall(points, found, queries, k=6):
+    scores = points[queries] @ points.T
+    scores[np.arange(len(queries)), queries] = -np.inf
+    truth = np.argpartition(-scores, k, axis=1)[:, :k]
+    return np.mean([len({f"k{j:07d}" for j in truth[i]} & found[f"k{q:07d}"]) / k for i, q in enumerate(queries)])
+
+
 def test_approx_recall_and_exact_distances(spark, small):
-    exact = recommend.similar_tracks(spark, small).collect()
-    approx = recommend.similar_tracks_approx(spark, small, window=64).collect()
-    truth = {}
-    for r in exact:
+    truth, got = {}, {}
+    for r in recommend.similar_tracks(spark, small).collect():
         truth.setdefault(r.track_id, set()).add(r.neighbour_id)
-    got = {}
-    for r in approx:
+    for r in recommend.similar_tracks_approx(spark, small, leaf=64).collect():
         got.setdefault(r.track_id, {})[r.neighbour_id] = r.distance
-    assert set(got) == set(truth)
-    assert all(len(v) == 6 for v in got.values())
-    recall = np.mean([len(truth[t] & set(got[t])) / len(truth[t]) for t in truth])
-    assert recall >= 0.9
+    assert set(got) == set(truth) and all(len(v) == 6 for v in got.values())
+    assert np.mean([len(truth[t] & set(got[t])) / len(truth[t]) for t in truth]) >= 0.9
     vecs = {r.track_id: np.array(r.vec) for r in recommend._vectors(spark, small).collect()}
     for t, nb in list(got.items())[:200]:
         for c, d in nb.items():
             assert d == pytest.approx(np.sqrt(max(0.0, 2 - 2 * vecs[t] @ vecs[c])), abs=1e-9)
 
 
+@pytest.mark.parametrize("n", [20_000, 80_000])
+def test_recall_holds_when_many_groups_share_the_work(spark, small, n):
+    points = jittered(spark, small, n)
+    got = approx_neighbours(as_table(spark, points), cell_rows=2000)
+    queries = np.arange(0, n, n // 200)
+    rows = got.where(F.col("qkey").isin([f"k{q:07d}" for q in queries])).groupBy("qkey").agg(F.collect_set("ckey").alias("c")).collect()
+    assert all(len(r.c) == 6 for r in rows)
+    assert recall(points, {r.qkey: set(r.c) for r in rows}, queries) >= 0.93
+
+
+def test_a_shared_vector_fills_cells_of_even_size():
+    # made-up unit vectors: half of the rows share one vector
+    rng = np.random.default_rng(1)
+    points = rng.normal(size=(40_000, 5))
+    points[:20_000] = points[0]
+    points = points / np.linalg.norm(points, axis=1, keepdims=True) + approx._apart(np.array([f"k{i}" for i in range(40_000)], object), 5)
+    planes = approx.upper_planes(points[rng.permutation(40_000)[:16 * 64]], 4, rng)
+    assert np.bincount(approx.cells(points, *planes), minlength=16).max() < 3 * 40_000 / 16
+
+
 def test_hot_vector_still_gives_k_each(spark):
     # made-up unit vectors: a third of the rows share one vector
     rng = np.random.default_rng(1)
     v = rng.normal(size=(600, 5))
     v[:200] = v[0]
     v /= np.linalg.norm(v, axis=1, keepdims=True)
-    df = spark.createDataFrame([(f"k{i:04d}", [float(x) for x in row]) for i, row in enumerate(v)],
-                               "key string, vec array<double>")
-    out = approx_neighbours(df, k=6, tables=3, window=32)
+    out = approx_neighbours(as_table(spark, v), k=6, trees=3, leaf=32, cell_rows=200)
     counts = out.groupBy("qkey").agg(F.count("*").alias("n"), F.countDistinct("ckey").alias("d")).collect()
     assert len(counts) == 600 and all(r.n == 6 and r.d == 6 for r in counts)
     assert out.where(F.col("qkey") == F.col("ckey")).count() == 0
