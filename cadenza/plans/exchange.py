@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.operators.catalog import distinct_history, latest_listeners
-from cadenza.operators.columns import sample_rows, unpivot_counts
+from cadenza.operators.columns import conform_columns, repair_ids, sample_rows, unpivot_counts
 from cadenza.sources.tables import AUDIO_FEATURES, SCHEMAS, RunTables, load, nan_to_null, work_dir, write_table
 
 
@@ -141,3 +141,28 @@ def sample_tracks(spark: SparkSession, base: str, n: int = 100, seed: int = 42)
     """``n`` catalogue rows drawn uniformly without replacement, the same for one seed however the table is stored."""
     tracks = load(spark, base, "tracks")
     return sample_rows(tracks, n, tracks.columns, seed)
+
+
+_EMPTY = "\x00"  # stands for quoted empty text while a file is read, as Spark takes both that and nothing for null
+_BROKEN = "__broken"
+
+
+def import_songs(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """(music_id, song_name, artist_name, year, playcount) of every whole record in delivered CSV files.
+
+    The files have the header "Track ID,Title,Artist,Year,Streams"; other headers are an error. Quoted fields may hold commas, quotes
+    and line breaks. Numbers that can't be read become null. If ids repeat, all are replaced by the hash of the title. Records with
+    missing fields go to the table ``out``/quarantine with their text.
+    """
+    out = out or work_dir(spark, "imported_songs")
+    names = {"Track ID": "music_id", "Title": "song_name", "Artist": "artist_name", "Year": "year", "Streams": "playcount"}
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*names, _BROKEN)])
+    rows = spark.read.schema(schema).options(
+        header=True, enforceSchema=False, multiLine=True, escape='"', emptyValue=_EMPTY, maxCharsPerColumn=-1, ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False, columnNameOfCorruptRecord=_BROKEN).csv(path)
+    rows = spark.read.parquet(write_table(conform_columns(rows, rename=names), f"{out}/records"))
+    write_table(rows.where(F.col(_BROKEN).isNotNull()).select(F.col(_BROKEN).alias("record")), f"{out}/quarantine")
+    whole = rows.where(F.col(_BROKEN).isNull())
+    texts = [F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c) for c in ("music_id", "song_name", "artist_name")]
+    return repair_ids(whole.select(*texts, F.col("year").try_cast("int").alias("year"), F.col("playcount").try_cast("bigint").alias("playcount")),
+                      "music_id", "song_name")

@@ -8,17 +8,18 @@ fixed number of clusters.
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.clustering import BisectingKMeans, KMeans
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions import text
 from cadenza.operators.components import connected_components
 from cadenza.operators.topk import pairs_within_distance
-from cadenza.plans.features import tfidf
+from cadenza.plans.features import load_vectors, tfidf, token_embeddings
 from cadenza.plans.taxonomy import parse_report_lines
-from cadenza.sources.tables import load
+from cadenza.sources.tables import load, materialize
 
 
 def label_vectors(labels: DataFrame) -> DataFrame:
@@ -56,3 +57,30 @@ def cluster_genre_labels(spark: SparkSession, base: str, k: int = 20, seed: int
     distinct = vectors.select("vec").distinct().count()
     model = KMeans(k=max(1, min(k, distinct)), seed=seed, maxIter=50).fit(vectors)
     return model.transform(vectors).select("subgenre", F.col("prediction").cast("int").alias("cluster"))
+
+
+def cluster_vectors(vectors: DataFrame, k: int, seed: int = 42) -> DataFrame:
+    """``vectors`` (``features``) with ``cluster``: the leaves of a tree that splits the largest group in two until there are ``k``.
+
+    Equal vectors share a cluster, so there are fewer with fewer distinct vectors. Clusters are numbered from 0 without gaps.
+    """
+    tree = BisectingKMeans(k=k, seed=seed, maxIter=50, minDivisibleClusterSize=2).fit(vectors)
+    found = tree.transform(vectors)
+    used = [r[0] for r in found.select("prediction").distinct().orderBy("prediction").collect()]  # k at most
+    number = F.array_position(F.array(*[F.lit(c) for c in used]), F.col("prediction")) - 1
+    return found.withColumn("cluster", number.cast("int")).drop("prediction")
+
+
+def genre_label_map(spark: SparkSession, base: str, k: int = 20, seed: int = 42) -> DataFrame:
+    """Subgenre labels in ``k`` groups of near meaning, each with its place on a map: the two directions in which meanings spread most.
+
+    A label means the mean vector of its words; labels without known words lie together at zero.
+    """
+    words, _ = load_vectors(load(spark, base, "word_vectors"))
+    labels = subgenre_labels(spark, base).select("subgenre", text.normalize_text(F.col("subgenre")).alias("words"))
+    vectors = materialize(labels.join(token_embeddings(labels, "words", words), "words").select(
+        "subgenre", array_to_vector("embedding").alias("features")), "label_vectors")
+    spots = PCA(k=2, inputCol="features", outputCol="spot").fit(vectors).transform(cluster_vectors(vectors, k, seed))
+    spots = spots.select("subgenre", "cluster", vector_to_array("spot").alias("spot"))
+    middle = spots.agg(F.avg(F.col("spot")[0]), F.avg(F.col("spot")[1])).first()
+    return spots.select("subgenre", "cluster", (F.col("spot")[0] - F.lit(middle[0])).alias("x"), (F.col("spot")[1] - F.lit(middle[1])).alias("y"))

@@ -1,3 +1,5 @@
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,3 +59,20 @@ def test_positions_are_gapless_on_large_tables(spark):
 def test_streams_read_tables_of_many_files(spark, small, tmp_path):
     load(spark, small, "history").repartition(5).write.parquet(str(tmp_path / "history.parquet"))
     compare(streams.streaming_user_play_totals(spark, str(tmp_path)), small, streams.STREAMING_USER_PLAY_TOTALS_SQL)
+
+
+def test_song_import_keeps_whole_records_and_sets_broken_ones_aside(spark, tmp_path):
+    # made-up delivery with quotes, a line break, null and empty text, an unreadable number and a short record
+    (tmp_path / "in.csv").write_bytes(b'Track ID,Title,Artist,Year,Streams\n"a","One, ""two""\r\n three","",2001,5\n"b"," Two ",,x,many\n"c","Three"\n"d","Four","N",,7\n')
+    rows = exchange.import_songs(spark, str(tmp_path / "in.csv"), str(tmp_path / "out")).collect()
+    assert sorted(map(tuple, rows)) == [("a", 'One, "two"\r\n three', "", 2001, 5), ("b", " Two ", None, None, None), ("d", "Four", "N", None, 7)]
+    assert [r.record for r in spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()] == ['"c","Three"']
+
+
+def test_song_import_replaces_ids_that_repeat(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("Track ID,Title,Artist,Year,Streams\na,One,X,1,1\na,Two,X,1,1\n")
+    ids = {r.song_name: r.music_id for r in exchange.import_songs(spark, str(tmp_path / "in.csv")).collect()}
+    assert ids == {t: hashlib.sha256(t.encode()).hexdigest() for t in ("One", "Two")}
+    (tmp_path / "other.csv").write_text("Title,Track ID,Artist,Year,Streams\na,One,X,1,1\n")
+    with pytest.raises(Exception):
+        exchange.import_songs(spark, str(tmp_path / "other.csv"))
