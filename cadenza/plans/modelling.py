@@ -176,12 +176,20 @@ def rating(r2: Column) -> Column:
     return F.when(r2 > 0.7, "Good").when(r2 > 0.5, "Fair").otherwise("Poor")
 
 
-def modelling_rows(tracks: DataFrame, seed: int = 42) -> DataFrame:
-    """Distinct catalogue rows with every target present and a keyed position ``pos`` (0-based, uniform order)."""
-    rows = tracks.dropDuplicates().dropna(subset=AUDIO_11)
-    u = keyed_uniform(seed, "audio_rows", F.col("track_id"), F.col("name"), F.col("artist"), F.col("tags"))
-    keyed = rows.withColumn("__u", u)
-    return global_positions(keyed, ["__u", "track_id", "name", "artist", "tags", "year"], "pos").drop("__u")
+def modelling_rows(tracks: DataFrame, test: float = 0.2, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Catalogue rows with every target present, with ``test``, true for exactly ceil(test · N) of them, and ``fold``.
+
+    Repeated rows all count, but copies of a track never stand on both sides of the split or in two folds: those
+    with copies draw their side as one, then tracks without copies fill the test set in random order.
+    """
+    same = ["track_id", "name", "artist", "tags"]
+    rows = tracks.dropna(subset=AUDIO_11).withColumn("__turn", keyed_uniform(seed, "audio_rows", *[F.col(c) for c in same]))
+    rows = rows.withColumn("__copies", F.count("*").over(Window.partitionBy("__turn", *same)))
+    side = F.when(F.col("__copies") == 1, 1).when(F.col("__turn") < test, 0).otherwise(2)
+    placed = global_positions(rows.withColumn("__side", side), ["__side", "__turn", "track_id", "name", "artist", "tags", "year"], "pos")
+    fold = F.floor(F.pmod(F.col("__turn") * 1e6, F.lit(1.0)) * folds).cast("int")  # digits that don't decide the side
+    return placed.withColumn("test", F.col("pos") < math.ceil(test * rows.count())).withColumn("fold", fold).drop(
+        "__turn", "__copies", "__side", "pos")
 
 
 def _errors(pred: DataFrame, targets: list[str]) -> DataFrame:
@@ -230,13 +238,11 @@ def audio_feature_training(spark: SparkSession, base: str, out: str | None = Non
     Writes the model, its feature list, the top-10 importances per target and the metrics.
     """
     out = out or work_dir(spark, "audio_model")
-    rows = modelling_rows(load(spark, base, "tracks"), seed)
-    n_test = math.ceil(test * rows.count())
+    rows = modelling_rows(load(spark, base, "tracks"), test, CV_FOLDS, seed)
     feats, names = text_predictors(rows, word_vectors_or_none(spark, base))
     # Written once: the moment pass and the held-out predictions both read it.
-    feats = materialize(feats.select("pos", "features", *AUDIO_11), "audio_features")
-    group = F.when(F.col("pos") < n_test, F.lit(-1)).otherwise(F.col("pos") % CV_FOLDS)
-    split = feats.withColumn("__group", group.cast("int"))
+    feats = materialize(feats.select("test", "fold", "features", *AUDIO_11), "audio_features")
+    split = feats.withColumn("__group", F.when(F.col("test"), F.lit(-1)).otherwise(F.col("fold")))
     p = len(names)
     mats = moments(split, "features", p, AUDIO_11, group="__group")
     folds = {k: m for k, m in mats.items() if k >= 0}
@@ -261,7 +267,7 @@ def cross_validated_predictions(spark: SparkSession, base: str, folds: int = CV_
     sum of the other folds' matrices, with penalties chosen on those folds alone, and the
     fold models (small rows) are broadcast to the rows they predict.
     """
-    rows = modelling_rows(load(spark, base, "tracks"), seed).withColumn("__fold", (F.col("pos") % folds).cast("int"))
+    rows = modelling_rows(load(spark, base, "tracks"), folds=folds, seed=seed).withColumnRenamed("fold", "__fold")
     feats, names = text_predictors(rows, word_vectors_or_none(spark, base))
     # Written once: the moment pass and the out-of-fold predictions both read it.
     feats = materialize(feats.select("__fold", "features", *AUDIO_11), "audio_features")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import regression as R
 from cadenza.plans import modelling as M
+from cadenza.sources.tables import load
 from conftest import compare, data_dir, duck
 
 
@@ -57,7 +58,7 @@ def test_training_scoring_and_cross_validation(spark, small):
     out = tempfile.mkdtemp(prefix="audio-")
     metrics = {r.target: r for r in M.audio_feature_training(spark, small, out=out).collect()}
     assert len(metrics) == 11
-    usable = duck(small, "SELECT count(*) FROM (SELECT DISTINCT * FROM tracks) WHERE " +
+    usable = duck(small, "SELECT count(*) FROM tracks WHERE " +
                   " AND ".join(f"{t} IS NOT NULL" for t in M.AUDIO_11))[0][0]
     assert all(r.n_test == -(-usable // 5) for r in metrics.values())
     assert metrics["energy"].r2 > 0.3 and metrics["acousticness"].r2 > 0.3
@@ -115,3 +116,15 @@ def test_constant_target_has_no_r2(spark):
     pred = spark.createDataFrame([(0.5, 0.4, 1.0, 1.0), (0.5, 0.6, 2.0, 2.0)], "energy double, p_energy double, tempo double, p_tempo double")
     got = {r.target: (r.mse, r.r2) for r in M._errors(pred, ["energy", "tempo"]).collect()}
     assert got["energy"][0] == pytest.approx(0.01) and got["energy"][1] is None and got["tempo"] == (0.0, 1.0)
+
+
+def test_copies_stay_on_one_side_and_all_rows_count(spark, small):
+    tracks = load(spark, small, "tracks")
+    some = tracks.limit(300)
+    rows = M.modelling_rows(tracks.unionByName(some).unionByName(some)).select("track_id", "name", "artist", "tags", "test", "fold").collect()
+    usable = tracks.unionByName(some).unionByName(some).dropna(subset=M.AUDIO_11).count()
+    assert len(rows) == usable and sum(r.test for r in rows) == -(-usable // 5)
+    places = {}
+    for r in rows:
+        places.setdefault(tuple(r)[:4], set()).add((r.test, r.fold))
+    assert all(len(p) == 1 for p in places.values()) and {r.fold for r in rows} == set(range(5))
