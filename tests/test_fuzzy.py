@@ -68,3 +68,20 @@ def test_typed_texts_are_all_answered(spark, small):
     assert {r.text for r in close} == typed and all(r.match in valid for r in close if r.text is not None)
     related = {r.text: r for r in fuzzy.related_genres_job(spark, small).collect()}
     assert set(related) == typed and all(r.similar_genres for r in related.values() if r.score and r.score >= 60)
+
+
+def test_slips_ties_and_containment_match_brute_force(spark):
+    import random
+    rng = random.Random(5)
+    some = lambda n: "".join(rng.choice("abcd ") for _ in range(n))
+    words = list(dict.fromkeys(some(rng.randrange(1, 12)) for _ in range(150)))
+    texts = [some(rng.randrange(0, 14)) for _ in range(120)] + ["abcdabcd" * 6, "zzz", "Z", ""]
+    for word in rng.sample(words, 80):  # made-up slips: a letter dropped, doubled or replaced
+        at = rng.randrange(len(word))
+        texts.append(word[:at] + rng.choice(["", word[at] * 2, "x"]) + word[at + 1:])
+    table = _table(spark, [(w, str(i)) for i, w in enumerate(words)])
+    got = fuzzy.best_matches(spark.createDataFrame([(t,) for t in texts], "text string"), "text", table, block=50).collect()
+    assert len(got) == len(set(texts))
+    for r in got:
+        score, turn = max((_score(r.text.lower(), w), -i) for i, w in enumerate(words))
+        assert (r.label, round(r.score, 9)) == (str(-turn), round(score, 9)), r.text
