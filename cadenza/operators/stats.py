@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.sources.tables import RunTables
+
 
 def column_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy: int = 10000) -> dict[str, list]:
     """{column: [q(p) for p in probs]} over non-null values; a column without any gives None.
@@ -45,9 +47,36 @@ def column_quantiles(df: DataFrame, cols: list[str], probs: list[float], accurac
     return out
 
 
-def quantile_expr(col: Column, probs: list[float]) -> Column:
-    """Array of exact quantiles of ``col`` at ``probs``, for groups whose distinct values fit in a task."""
-    return F.percentile(col, F.array(*[F.lit(float(p)) for p in probs]))
+def grouped_quantiles(df: DataFrame, group: str, value: str, probs: list[float], gathered: int = 10_000, bins: int = 256) -> DataFrame:
+    """(group, quantiles) of the non-null values of each non-null group: exact, as in :func:`column_quantiles`.
+
+    Each wanted place among a group's ordered values is narrowed down by histograms, which tasks add up before
+    they meet, until the bin that holds it has at most ``gathered`` values or a single one. Only those are put in order.
+    """
+    run = RunTables(df.sparkSession, "quantiles")
+    rows = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("x")).where("g is not null and x is not null")
+    sizes = rows.groupBy("g").agg(F.count("*").alias("n"), F.min("x").alias("low"), F.max("x").alias("high"))
+    exact = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    places = F.array_distinct(F.array(*[f(e) for e in exact for f in (F.floor, F.ceil)]))
+    left = run.write(sizes.select("g", "n", F.explode(places).alias("place"), "low", "high", F.lit(0).cast("long").alias("below"),
+                                  F.col("n").alias("held")), "bins0")
+    wide, settled, step = (F.col("held") > gathered) & (F.col("low") < F.col("high")), left.where("false"), 0
+    while not left.where(wide).isEmpty():
+        settled, step = settled.unionByName(left.where(~wide)), step + 1
+        met = rows.join(left.where(wide), "g").where(F.col("x").between(F.col("low"), F.col("high")))
+        cell = F.least(F.floor((F.col("x") - F.col("low")) / (F.col("high") - F.col("low")) * bins), F.lit(bins - 1))
+        counted = met.groupBy("g", "n", "place", "below", cell.alias("bin")).agg(
+            F.min("x").alias("low"), F.max("x").alias("high"), F.count("*").alias("held"))
+        before = F.col("below") + F.sum("held").over(Window.partitionBy("g", "place").orderBy("bin")) - F.col("held")
+        left = run.write(counted.withColumn("below", before).where(
+            (F.col("place") >= F.col("below")) & (F.col("place") < F.col("below") + F.col("held"))).drop("bin"), f"bins{step}")
+    settled = settled.unionByName(left)
+    few = rows.join(settled.where("low < high"), "g").where(F.col("x").between(F.col("low"), F.col("high"))).groupBy("g", "n", "place", "below").agg(
+        F.sort_array(F.collect_list("x")).alias("xs")).select("g", "n", "place", F.element_at("xs", (F.col("place") - F.col("below") + 1).cast("int")).alias("x"))
+    found = few.unionByName(settled.where("low = high").select("g", "n", "place", F.col("low").alias("x")))
+    at = found.groupBy("g", "n").agg(F.map_from_entries(F.collect_list(F.struct("place", "x"))).alias("at"))
+    between = [F.col("at")[F.floor(e)] + (e - F.floor(e)) * (F.col("at")[F.ceil(e)] - F.col("at")[F.floor(e)]) for e in exact]
+    return at.select(F.col("g").alias(group), F.array(*between).alias("quantiles"))
 
 
 def iqr_fences(df: DataFrame, cols: list[str], k: float = 1.5) -> dict[str, tuple]:
@@ -88,7 +117,7 @@ def pairwise_moments(df: DataFrame, cols: list[str]) -> dict[str, "np.ndarray"]:
 
     Returns c×c matrices n, sx, sy, sxx, syy, sxy, where entry [a, b] sums over rows with both
     a and b present (sx sums column a, sy column b). Each partition adds its rows with
-    matrix products in NumPy; only the c×c partials reach the driver.
+    matrix products in NumPy, executors add the partitions up, and only c×c sums reach the driver.
     """
     import numpy as np
     import pandas as pd
@@ -110,13 +139,14 @@ def pairwise_moments(df: DataFrame, cols: list[str]) -> dict[str, "np.ndarray"]:
             acc["sxx"] += (x0 * x0).T @ m
             acc["syy"] += m.T @ (x0 * x0)
             acc["sxy"] += x0.T @ x0
-        yield pd.DataFrame({k: [v.ravel().tolist()] for k, v in acc.items()})
+        yield pd.DataFrame({"cell": range(width * width), **{k: v.ravel() for k, v in acc.items()}})
 
-    schema = ", ".join(f"{k} array<double>" for k in ("n", "sx", "sy", "sxx", "syy", "sxy"))
+    sums = ("n", "sx", "sy", "sxx", "syy", "sxy")
+    schema = "cell int, " + ", ".join(f"{k} double" for k in sums)
     rows = df.select(*[F.col(c).cast("double").alias(n) for c, n in zip(cols, names)]) \
-        .mapInPandas(partial, schema).collect()
-    out = {k: np.zeros((width, width)) for k in ("n", "sx", "sy", "sxx", "syy", "sxy")}
+        .mapInPandas(partial, schema).groupBy("cell").agg(*[F.sum(k).alias(k) for k in sums]).collect()
+    out = {k: np.zeros((width, width)) for k in sums}
     for r in rows:
-        for k in out:
-            out[k] += np.asarray(r[k]).reshape(width, width)
+        for k in sums:
+            out[k][divmod(r.cell, width)] = r[k]
     return out

@@ -20,6 +20,7 @@ from cadenza.functions import genres, text
 from cadenza.functions.bands import recency_decay
 from cadenza.functions.ids import round_half_even
 from cadenza.operators.catalog import catalogue_view
+from cadenza.operators.ids import global_positions
 from cadenza.operators.stats import column_quantiles
 from cadenza.operators.topk import top_k_by_dot
 from cadenza.plans.profile import tag_pieces
@@ -221,7 +222,17 @@ def recent_catalog(spark: SparkSession, base: str, year: int = 2010, min_rows: i
     counts = tracks.agg(F.count("*").alias("n"), F.count(F.when(F.col("year") >= year, 1)).alias("r")).first()
     if counts["r"] >= min_rows and 100.0 * counts["r"] >= min_pct * counts["n"]:
         return tracks.where(F.col("year") >= year)
-    return tracks.orderBy(F.col("year").desc_nulls_last(), F.col("track_id"), F.col("name")).limit(min_rows)
+    # Whole years are taken as long as they fit; only the year that doesn't fit is put in order.
+    left = min_rows
+    for y, n in tracks.groupBy("year").count().orderBy(F.col("year").desc_nulls_last()).collect():  # one row a calendar year
+        if n > left:
+            break
+        left -= n
+    else:
+        return tracks
+    newer = F.col("year").isNotNull() if y is None else F.col("year") > y
+    some = global_positions(tracks.where(F.col("year").eqNullSafe(F.lit(y))), ["track_id", "name"], "place").where(F.col("place") < left)
+    return tracks.where(newer).unionByName(some.drop("place"))
 
 
 RECENT_CATALOG_SQL = """SELECT track_id, name, year FROM tracks

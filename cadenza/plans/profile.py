@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.bands import age_band
 from cadenza.functions.ids import clip
 from cadenza.operators.catalog import catalogue_view, latest_listeners
-from cadenza.operators.stats import column_quantiles, iqr_fences, mean_and_pop_std, pairwise_moments, quantile_expr, stack
+from cadenza.operators.stats import column_quantiles, grouped_quantiles, iqr_fences, mean_and_pop_std, pairwise_moments, stack
 from cadenza.plans.tagging import AGE_BAND_CASE_SQL, LATEST_LISTENERS_CTE_SQL
 from cadenza.plans.taste import CATALOGUE_CTE_SQL
 from cadenza.sources.tables import AUDIO_FEATURES, CONTINUOUS_9, load, materialize, work_dir, write_table
@@ -148,14 +148,13 @@ FROM (SELECT range::INTEGER AS bin FROM range(30)) r CROSS JOIN b LEFT JOIN c US
 
 def box_stats_by(df: DataFrame, group: str, value: str, k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers (most extreme values inside the 1.5·IQR fences) and outlier counts per group."""
-    rows = df.select(group, F.col(value).cast("double").alias("x")).where(
-        F.col(group).isNotNull() & F.col("x").isNotNull())
-    q = rows.groupBy(group).agg(quantile_expr(F.col("x"), [0.25, 0.5, 0.75]).alias("q")).select(
-        group, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    rows = materialize(df.select(group, F.col(value).cast("double").alias("x")).where(
+        F.col(group).isNotNull() & F.col("x").isNotNull()), "box_stats")  # read once for each step of the selection
+    q = grouped_quantiles(rows, group, "x", [0.25, 0.5, 0.75]).select(
+        group, F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"), F.col("quantiles")[2].alias("q3"))
     q = q.withColumn("lo", F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))) \
          .withColumn("hi", F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")))
-    # One row per group: small enough to broadcast whatever the table size.
-    per = rows.join(F.broadcast(q), group).groupBy(group).agg(
+    per = rows.join(q, group).groupBy(group).agg(
         F.min(F.when(F.col("x") >= F.col("lo"), F.col("x"))).alias("whisker_low"),
         F.max(F.when(F.col("x") <= F.col("hi"), F.col("x"))).alias("whisker_high"),
         F.count(F.when((F.col("x") < F.col("lo")) | (F.col("x") > F.col("hi")), 1)).alias("outliers"))

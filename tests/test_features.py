@@ -54,3 +54,13 @@ def test_tfidf_small_example(spark):
     a = np.array([2 * idf["rock"], idf["indie"]])
     assert abs(w[("rock rock indie", "rock")] - a[0] / np.linalg.norm(a)) < 1e-12
     assert ("", "rock") not in w
+
+
+@pytest.mark.parametrize("rows", [1, 4, 7, 9, 20])
+def test_newest_tracks_by_counting_years(spark, tmp_path, rows):
+    years = [2009, 2008, 2008, 2008, 2007, 2007, None, None, 2009]
+    tracks = [(f"t{i % 7}", f"n{i}", y) for i, y in enumerate(years)]
+    spark.createDataFrame(tracks, "track_id string, name string, year int").write.parquet(f"{tmp_path}/tracks.parquet")
+    got = features.recent_catalog(spark, str(tmp_path), min_rows=rows).collect()
+    order = sorted(tracks, key=lambda r: (r[2] is None, -(r[2] or 0), r[0], r[1]))
+    assert sorted(map(tuple, got), key=str) == sorted(order[:rows], key=str)

@@ -53,3 +53,12 @@ def test_user_segments_laws(spark, small):
     for c, attr, _, p in rows:
         sums[(c, attr)] = sums.get((c, attr), 0.0) + p
     assert all(abs(v - 1.0) < 1e-12 for v in sums.values())
+
+
+def test_centroid_importance_follows_the_clusters(spark, small):
+    labels = segments.track_clusters(load(spark, small, "tracks")).labels.toPandas()
+    z = labels[segments.TRACK_FEATURES].astype(float)
+    z = (z - z.mean()) / z.std(ddof=0).where(z.std(ddof=0) > 0, 1.0)
+    expected = z.groupby(labels.cluster).mean().abs().mean()
+    got = {r.feature: r.importance for r in segments.centroid_importance(spark, small).collect()}
+    assert set(got) == set(segments.TRACK_FEATURES) and all(abs(got[f] - expected[f]) < 0.05 for f in got)
