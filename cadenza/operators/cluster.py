@@ -11,6 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import PCA, VectorAssembler
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.operators.stats import mean_and_pop_std
+from cadenza.sources.tables import materialize
 
 
 def zscore_columns(df: DataFrame, cols: list[str]) -> tuple[DataFrame, dict]:
@@ -56,8 +58,62 @@ def best_kmeans(features: DataFrame, k: int, starts: int = 10, seed: int = 42, m
         data.unpersist()
 
 
-def wcss(model: KMeansModel) -> float:
-    return float(model.summary.trainingCost)
+def _spread_start(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """``k`` rows of ``sample``, each drawn in proportion to its squared distance from those drawn before."""
+    centres = [sample[rng.integers(len(sample))]]
+    far = ((sample - centres[0]) ** 2).sum(axis=1)
+    for _ in range(1, k):
+        total = far.sum()
+        centres.append(sample[rng.choice(len(sample), p=far / total if total > 0 else None)])
+        far = np.minimum(far, ((sample - centres[-1]) ** 2).sum(axis=1))
+    return np.array(centres)
+
+
+def least_spread(df: DataFrame, cols: list[str], sizes: list[int], starts: int = 10, seed: int = 42, max_iter: int = 100,
+                 sampled: int = 10_000) -> dict[int, float]:
+    """{k: least within-cluster sum of squares over ``starts`` runs of k-means} for each k of ``sizes``, over the complete rows of ``df``.
+
+    All runs advance together: an iteration reads the data once, whatever the number of runs, and brings back one sum a
+    cluster. First centres are drawn from ``sampled`` rows. A run stops when its centres stay where they are.
+    """
+    rows = materialize(df.select(*[F.col(c).cast("double").alias(c) for c in cols]), "kmeans")
+    sample = np.array(rows.orderBy(F.xxhash64(F.lit(seed), *cols)).limit(sampled).collect(), dtype=float)
+    if not len(sample):
+        return {k: 0.0 for k in sizes}
+    centres = {(k, s): _spread_start(sample, k, np.random.default_rng([seed, k, s])) for k in sizes for s in range(starts)}
+    moving, cost = list(centres), {}
+    fields = ["run", "cluster", "n", "cost", *[f"s{i}" for i in range(len(cols))]]
+    for _ in range(max_iter):
+        held = [centres[m] for m in moving]
+
+        def add_up(batches, held=held):
+            total = [np.zeros((len(c), 2 + len(cols))) for c in held]
+            for pdf in batches:
+                x = pdf.to_numpy(dtype=float)
+                for sums, c in zip(total, held):
+                    far = (x * x).sum(axis=1)[:, None] - 2 * x @ c.T + (c * c).sum(axis=1)
+                    near = far.argmin(axis=1)
+                    own = ((x - c[near]) ** 2).sum(axis=1)
+                    for i, w in enumerate([None, own, *x.T]):
+                        sums[:, i] += np.bincount(near, w, len(c))
+            yield pd.DataFrame([(r, j, *row) for r, sums in enumerate(total) for j, row in enumerate(sums)], columns=fields)
+
+        schema = "run int, cluster int, " + ", ".join(f"{c} double" for c in fields[2:])
+        sums = rows.mapInPandas(add_up, schema).groupBy("run", "cluster").agg(*[F.sum(c).alias(c) for c in fields[2:]]).collect()
+        moved = set()
+        for m in moving:
+            cost[m] = 0.0
+        for r in sums:
+            m = moving[r.run]
+            cost[m] += r.cost
+            centre = np.array(r[4:]) / r.n if r.n else centres[m][r.cluster]
+            if np.abs(centre - held[r.run][r.cluster]).max() > 1e-6:
+                moved.add(m)
+            centres[m] = np.vstack([centres[m][:r.cluster], centre, centres[m][r.cluster + 1:]])
+        moving = [m for m in moving if m in moved]
+        if not moving:
+            break
+    return {k: min(c for (size, _), c in cost.items() if size == k) for k in sizes}
 
 
 def pca_scores(df: DataFrame, cols: list[str], k: int = 2, key: str = "track_id") -> DataFrame:

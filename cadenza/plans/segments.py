@@ -84,17 +84,8 @@ def elbow_curve(spark: SparkSession, base: str, max_k: int = 9, starts: int = 10
     """Best-of-starts within-cluster sum of squares for k = 1..9 on six z-scored audio features."""
     cat = _complete(catalogue_view(load(spark, base, "tracks")), EXPLORE_6).select("track_id", *EXPLORE_6)
     z, _ = cluster.zscore_columns(cat, EXPLORE_6)
-    feats = cluster.assemble(z, EXPLORE_6)
-    rows = []
-    for k in range(1, max_k + 1):
-        if k == 1:
-            # One cluster: its centre is the mean, which z-scoring made 0.
-            total = z.select(sum((F.col(c) * F.col(c) for c in EXPLORE_6[1:]),
-                                 F.col(EXPLORE_6[0]) * F.col(EXPLORE_6[0])).alias("s")).agg(F.sum("s")).first()[0]
-            rows.append((1, float(total or 0.0)))
-            continue
-        rows.append((k, cluster.wcss(cluster.best_kmeans(feats, k, starts))))
-    return spark.createDataFrame(rows, "k int, wcss double")
+    curve = cluster.least_spread(z, EXPLORE_6, list(range(1, max_k + 1)), starts)
+    return spark.createDataFrame(sorted(curve.items()), "k int, wcss double")
 
 
 def pca_projection(spark: SparkSession, base: str) -> DataFrame:

@@ -62,3 +62,15 @@ def test_centroid_importance_follows_the_clusters(spark, small):
     expected = z.groupby(labels.cluster).mean().abs().mean()
     got = {r.feature: r.importance for r in segments.centroid_importance(spark, small).collect()}
     assert set(got) == set(segments.TRACK_FEATURES) and all(abs(got[f] - expected[f]) < 0.05 for f in got)
+
+
+def test_runs_together_do_as_well_as_single_fits(spark, small):
+    cat = load(spark, small, "tracks").dropna(subset=EXPLORE_6)
+    z, _ = cluster.zscore_columns(cat, EXPLORE_6)
+    curve = cluster.least_spread(z, EXPLORE_6, [1, 3, 6], starts=5)
+    for k in (3, 6):
+        single = cluster.best_kmeans(cluster.assemble(z, EXPLORE_6), k, 5).summary.trainingCost
+        assert curve[k] <= 1.01 * single
+    assert curve[1] > curve[3] > curve[6]
+    same = spark.createDataFrame([(1.0, 2.0)] * 5, "a double, b double")
+    assert cluster.least_spread(same, ["a", "b"], [1, 3], 2) == {1: 0.0, 3: 0.0} == cluster.least_spread(same.limit(0), ["a", "b"], [1, 3], 2)
