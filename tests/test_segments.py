@@ -1,5 +1,4 @@
 import numpy as np
-from pyspark.sql import functions as F
 
 from cadenza.operators import cluster
 from cadenza.plans import segments
