@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -90,18 +92,48 @@ def test_mix_meets_targets_beside_very_long_documents(spark):
 
 
 def test_shards_have_exact_sizes_and_a_uniform_order(spark, odd_docs, no_docs):
-    got = shards.shuffle_into_shards(spark.range(10000).repartition(5), 7, block_rows=300).collect()
+    got = shards.shuffle_into_shards(spark.range(10000).repartition(5), 7, block_bytes=2400).collect()
     assert sorted(r.id for r in got) == list(range(10000))
     slots = [sorted(r.slot for r in got if r.shard == s) for s in range(7)]
     assert {len(s) for s in slots} == {1428, 1429} and all(s == list(range(len(s))) for s in slots)
     assert abs(np.corrcoef([r.id for r in got], [r.slot for r in got])[0, 1]) < 0.05
     assert abs(np.mean([r.id for r in got if r.shard == 3]) - 5000) < 400
     assert shards.shuffle_into_shards(odd_docs, 3).count() == odd_docs.count() and shards.shuffle_into_shards(no_docs, 3).count() == 0
+    assert sorted((r.shard, r.slot) for r in shards.shuffle_into_shards(spark.range(2), 5).collect()) == [(0, 0), (1, 0)]
+
+
+def _matrix(rows, columns, seed):
+    out = np.zeros((len(rows), len(columns)), int)
+    for i in range(len(rows)):
+        at, counts = shards.matrix_row(np.cumsum(rows), np.array(columns), i, seed)
+        out[i, at] = counts
+    return out
+
+
+def test_rows_worked_out_apart_form_one_matrix():
+    for rows, columns in (([5, 0, 70, 25], [40, 60]), ([300, 1, 0, 0, 699], [250, 0, 750]), ([7], [3, 4])):
+        got = _matrix(rows, columns, 1)
+        assert got.sum(1).tolist() == rows and got.sum(0).tolist() == columns
+    many = _matrix([3 * 10**9, 10**9, 2 * 10**9], [10**9] * 6, 1)
+    assert many.sum(1).tolist() == [3 * 10**9, 10**9, 2 * 10**9] and many.sum(0).tolist() == [10**9] * 6
+
+
+def test_dealing_is_as_likely_as_under_a_plain_shuffle():
+    """Counts of all matrices of a small table against those that shuffles of the table give."""
+    rows, columns, runs = [2, 1, 3], [3, 3], 6000
+    rng, owner = np.random.default_rng(8), np.repeat([0, 1, 2], rows)
+    plain, dealt = Counter(), Counter()
+    for seed in range(runs):
+        order = rng.permutation(owner)
+        plain[tuple(np.bincount(order[:3], minlength=3))] += 1
+        dealt[tuple(_matrix(rows, columns, seed)[:, 0])] += 1
+    assert plain.keys() == dealt.keys() and all(abs(plain[x] - dealt[x]) < 5 * (2 * plain[x]) ** 0.5 for x in plain)
 
 
-def test_communication_matrix_has_its_margins():
-    got = shards.communication_matrix([5, 0, 70, 25], np.array([40, 60]), 1)
-    assert got.sum(1).tolist() == [5, 0, 70, 25] and got.sum(0).tolist() == [40, 60]
+def test_large_draws_follow_the_hypergeometric_law():
+    got = np.array([shards.draw(np.random.default_rng(i), np.array([600, 300, 100]), 500) for i in range(4000)])
+    assert (got.sum(1) == 500).all() and np.allclose(got.mean(0), [300, 150, 50], atol=0.6)
+    assert np.allclose(got.var(0), [500 * p * (1 - p) * 500 / 999 for p in (0.6, 0.3, 0.1)], rtol=0.12)
 
 
 def test_secrets_are_told_from_other_strings(spark, write, odd_docs):
