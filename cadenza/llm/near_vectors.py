@@ -2,8 +2,8 @@
 
 Vectors on the same side of random hyperplanes share a bucket. The number of hyperplanes grows with the
 table, so buckets keep their size, and the number of hash tables follows from it so that a pair at the
-threshold is missed with a chance of ``miss`` at most, closer ones more rarely. Inside a bucket all cosines are
-exact matrix products in double precision; a pair counts in the first table where it meets.
+threshold is missed with a chance of ``miss`` at most, closer ones more rarely. Equal vectors enter
+a bucket once, with their number. Inside a bucket all cosines are exact matrix products in double precision; a pair counts in the first table where it meets.
 """
 
 from __future__ import annotations
@@ -42,34 +42,38 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     rows = vectors.groupBy(F.col(key).cast("long").alias("member")).agg(F.min(vector).alias("v"))
     sound = F.coalesce(F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0), F.lit(False))
     rows = run.write(rows.select("member", F.when(sound, F.col("v")).alias("v")), "vectors")
-    tables, bits = hashing(rows.where("v is not null and member is not null").count(), least, miss, bucket)
+    # Equal vectors are compared once: the smallest key stands for all of them and carries their number.
+    merged = run.write(rows.where("v is not null and member is not null").groupBy("v").agg(
+        F.min("member").alias("member"), F.count("*").alias("copies")), "distinct")
+    tables, bits = hashing(merged.count(), least, miss, bucket)
 
     def sign(batches):
         import pyarrow as pa
         planes: dict[int, np.ndarray] = {}
         for batch in batches:
             values, codes = [], []
-            for v in batch.column(1):
+            for v in batch.column(2):
                 x = v.values.to_numpy(zero_copy_only=False)
                 if len(x) not in planes:
                     planes[len(x)] = np.random.default_rng([seed, len(x)]).standard_normal((len(x), tables * bits))
                 sides = (x.astype(float) @ planes[len(x)] > 0).reshape(tables, bits)
                 values.append(x.astype("<f4" if single else "<f8").tobytes())
                 codes.append(sides @ (1 << np.arange(bits, dtype=np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.binary()), pa.array(codes, pa.list_(pa.int64()))],
-                                             names=["member", "values", "codes"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(values, pa.binary()), pa.array(codes, pa.list_(pa.int64()))],
+                                             names=["member", "copies", "values", "codes"])
 
-    signed = run.write(rows.where("v is not null and member is not null").mapInArrow(
-        sign, "member long, values binary, codes array<long>"), "signed")
+    signed = run.write(merged.select("member", "copies", "v").mapInArrow(
+        sign, "member long, copies long, values binary, codes array<long>"), "signed")
     buckets = signed.select("member", F.posexplode("codes").alias("t", "code")).select(
         (F.col("t").cast("long") * F.lit(1 << bits) + F.col("code")).alias("group"), "member")
-    met = gathered(pair_blocks(buckets, block).join(signed, "member").select("group", "low", "high", "part", "member", "values", "codes"))
+    met = gathered(pair_blocks(buckets, block).join(signed, "member").select("group", "low", "high", "part", "member", "copies", "values", "codes"))
 
     def compare(batches):
         import pyarrow as pa
         for group in runs(batches, 3):
             table, across = group["group"][0].as_py() >> bits, group["low"][0].as_py() != group["high"][0].as_py()
             raw, part, ids = group["values"].to_pylist(), group["part"].to_numpy(), group["member"].to_numpy()
+            copies = group["copies"].to_numpy()
             codes = np.array(group["codes"].combine_chunks().values).reshape(len(ids), tables)
             for size in {len(x) for x in raw}:
                 at = np.array([i for i, x in enumerate(raw) if len(x) == size])
@@ -83,16 +87,21 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
                     new &= codes[a, earlier] != codes[b, earlier]
                 a, b = a[new], b[new]
                 if len(a):
-                    links = np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
+                    links = np.zeros(len(ids), np.int64)
+                    np.add.at(links, a, copies[b])
+                    np.add.at(links, b, copies[a])
                     root, has = ids[local_roots(len(ids), a, b)], links > 0
                     yield pa.RecordBatch.from_arrays([pa.array(ids[has]), pa.array(root[has]), pa.array(links[has])], names=["a", "b", "n"])
 
     found = run.write(met.mapInArrow(compare, "a long, b long, n long"), "found")
-    counts = found.groupBy(F.col("a").alias("member")).agg(F.sum("n").alias("n_links"))
+    counts = found.groupBy(F.col("a").alias("member")).agg(F.sum("n").alias("near"))
     parts = components(found.select("a", "b"), run).withColumnRenamed("node", "member")
-    own = F.coalesce("component_id", "member")
-    return (rows.select("member").join(counts, "member", "left").join(parts, "member", "left")
-            .select(F.col("member").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+    groups = merged.join(counts, "member", "left").join(parts, "member", "left").select(
+        "v", (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "member").alias("component_id"))
+    keyed = F.col("member").isNotNull()
+    own = F.when(keyed, F.coalesce("component_id", "member"))
+    return (rows.join(groups, "v", "left")
+            .select(F.col("member").alias(key), F.coalesce(F.when(keyed, F.col("n_links")), F.lit(0)).cast("long").alias("n_links"),
                     own.alias("component_id"), own.eqNullSafe(F.col("member")).alias("kept")))
 
 

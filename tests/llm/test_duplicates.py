@@ -107,6 +107,15 @@ def test_vector_links_match_brute_force(spark, block):
     assert near_vectors.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_copies_of_a_vector_are_counted_without_pairing_them(spark):
+    """100,000 copies (zeros of either sign), ten copies of a close vector, one far from both, and a row without key."""
+    vector = (F.when(F.col("id") < 50_000, F.array(F.lit(1.0), F.lit(0.0))).when(F.col("id") < 100_000, F.array(F.lit(1.0), F.lit(-0.0)))
+              .when(F.col("id") < 100_010, F.array(F.lit(1.0), F.lit(0.1))).otherwise(F.array(F.lit(0.0), F.lit(1.0))))
+    rows = spark.range(100_012).select(F.when(F.col("id") < 100_011, F.col("id")).alias("vec_id"), vector.alias("embedding"))
+    got = near_vectors.link_vectors(rows).groupBy("n_links", "component_id").agg(F.count("*"), F.sum(F.col("kept").cast("int"))).collect()
+    assert {tuple(r) for r in got} == {(100_009, 0, 100_010, 1), (0, 100_010, 1, 1), (0, None, 1, 1)}
+
+
 def test_components_of_chains_and_hubs(spark):
     chain = [(i, i + 1) for i in range(100, 300)] + [(5, i) for i in range(400, 600)] + [(7, 7)]
     links = spark.createDataFrame(chain, "a long, b long")
