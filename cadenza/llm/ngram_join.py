@@ -203,6 +203,29 @@ def _partnered(batches) -> Iterator:
             yield from group.take(pa.array(np.unique(np.concatenate([a, b])))).drop(["n", "point"]).to_batches()
 
 
+class SharedShingles:
+    """How many elements one set of a group shares with each of several others, counted for all of them at once."""
+
+    def __init__(self, sets: list[np.ndarray], most: int = 1 << 20) -> None:
+        self.sizes, self.most = np.array([len(s) for s in sets]), most
+        self.ends = np.cumsum(self.sizes)
+        found, self.codes = np.unique(np.concatenate(sets), return_inverse=True)
+        self.mine = np.zeros(len(found), bool)
+
+    def portions(self, others: np.ndarray) -> int:
+        """How many of the first ``others`` can be counted together, one at least."""
+        return max(1, int(np.searchsorted(np.cumsum(self.sizes[others]), self.most, "right")))
+
+    def __call__(self, one: int, others: np.ndarray) -> np.ndarray:
+        own = self.codes[self.ends[one] - self.sizes[one]:self.ends[one]]
+        self.mine[own] = True
+        ends = np.cumsum(self.sizes[others])
+        at = np.arange(ends[-1]) + np.repeat(self.ends[others] - ends, self.sizes[others])
+        shared = np.diff(np.concatenate([[0], np.cumsum(self.mine[self.codes[at]])[ends - 1]]))
+        self.mine[own] = False
+        return shared
+
+
 def _verified(batches) -> Iterator:
     """Links (a, b) that join all documents of each set whose full shingle sets are similar, directly or in steps.
 
@@ -220,15 +243,17 @@ def _verified(batches) -> Iterator:
         order = np.lexsort((a, b))
         a, b = a[order], b[order]
         _, first, same = np.unique(group["label"].to_numpy(), return_index=True, return_inverse=True)
-        root = first[same]
+        root, shared = first[same], SharedShingles(sets)
         ends = np.append(np.flatnonzero(np.concatenate([[True], b[1:] != b[:-1]])), len(b)) if len(b) else [0]
         for i, j in zip(ends, ends[1:]):
             mine, left = b[i], a[i:j]
             while len(left := left[root[left] != root[mine]]):  # what is joined already needs no further proof
-                x, left = left[0], left[1:]
-                shared = len(sets[x]) + len(sets[mine]) - len(np.union1d(sets[x], sets[mine]))
-                if _may_link(shared, sizes[x], sizes[mine]):
-                    root[root == max(root[x], root[mine])] = min(root[x], root[mine])
+                some = left[:shared.portions(left)]
+                left = left[len(some):]
+                alike = some[_may_link(shared(mine, some), sizes[some], sizes[mine])]
+                if len(alike):
+                    joined = np.unique(root[np.append(alike, mine)])
+                    root[np.isin(root, joined)] = joined[0]
         moved = root != np.arange(len(sets))
         yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], names=["a", "b"])
 

@@ -121,3 +121,13 @@ def test_components_of_chains_and_hubs(spark):
     links = spark.createDataFrame(chain, "a long, b long")
     got = {r.node: r.component_id for r in linking.components(links, RunTables(spark, "test")).collect()}
     assert got == {**{i: 100 for i in range(100, 301)}, **{i: 5 for i in (5, *range(400, 600))}}
+
+
+def test_shared_shingles_are_counted_for_many_sets_at_once():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 400, n).astype(np.uint64)) for n in rng.integers(1, 300, 60)]
+    shared = ngram_join.SharedShingles(sets, most=1000)
+    others = np.array([i for i in range(60) if i != 7 and i % 3])
+    assert shared(7, others).tolist() == [len(np.intersect1d(sets[7], sets[i])) for i in others]
+    some = shared.portions(others)
+    assert 1 <= some < len(others) and sum(len(sets[i]) for i in others[:some]) <= 1000
