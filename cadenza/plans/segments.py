@@ -19,7 +19,7 @@ from cadenza.operators.catalog import catalogue_view, distinct_history, latest_l
 from cadenza.operators import taste as taste_ops
 from cadenza.plans.tagging import AGE_BAND_CASE_SQL
 from cadenza.plans.taste import FAMILY_PLAYS_SQL
-from cadenza.sources.tables import AUDIO_11, EXPLORE_6, load, work_dir, write_table
+from cadenza.sources.tables import AUDIO_11, EXPLORE_6, load, materialize, work_dir, write_table
 
 TRACK_K = 20
 USER_K = 8
@@ -49,7 +49,8 @@ def track_clusters(tracks: DataFrame, k: int = TRACK_K, starts: int = 10, seed:
     feats = cluster.assemble(z, TRACK_FEATURES)
     model = cluster.best_kmeans(feats, k, starts, seed)
     labels = model.transform(feats).select("track_id", F.col("prediction").cast("int").alias("cluster"))
-    return TrackClusters(labels.join(raw, "track_id"), model)
+    # Written once: shares and profiles read the labels again and again.
+    return TrackClusters(materialize(labels.join(raw, "track_id"), "track_labels"), model)
 
 
 def cluster_tracks(spark: SparkSession, base: str) -> DataFrame:
@@ -132,7 +133,8 @@ def segment_users(history: DataFrame, tracks: DataFrame, user_k: int = USER_K, s
                                  for i, c in enumerate(share_cols)]))[0]["i"]
     users = shares.join(assigned, "user_id").select("user_id", "user_cluster", top.alias("top_cluster"),
                                                     diversity.alias("diversity"), *share_cols)
-    return Segmentation(users, tc)
+    # Written once: otherwise each use would go through the history again.
+    return Segmentation(materialize(users, "user_segments"), tc)
 
 
 def user_cluster_profiles(seg: Segmentation) -> DataFrame:

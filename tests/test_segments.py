@@ -73,3 +73,10 @@ def test_runs_together_do_as_well_as_single_fits(spark, small):
     assert curve[1] > curve[3] > curve[6]
     same = spark.createDataFrame([(1.0, 2.0)] * 5, "a double, b double")
     assert cluster.least_spread(same, ["a", "b"], [1, 3], 2) == {1: 0.0, 3: 0.0} == cluster.least_spread(same.limit(0), ["a", "b"], [1, 3], 2)
+
+
+def test_segments_are_read_from_written_tables(spark, tiny):
+    """Profiles and results read what was worked out once, not the history and the catalogue again."""
+    seg = segments.segment_users(load(spark, tiny, "history"), load(spark, tiny, "tracks"), starts=1)
+    for table in (seg.users, seg.tracks.labels):
+        assert table.count() and not [f for f in table.inputFiles() if "/history.parquet" in f or "/tracks.parquet" in f]
