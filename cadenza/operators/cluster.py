@@ -69,6 +69,22 @@ def _spread_start(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.nd
     return np.array(centres)
 
 
+def cluster_sums(x: np.ndarray, runs: list[np.ndarray]) -> list[np.ndarray]:
+    """For each array of centres: per centre the number of rows of ``x`` nearest to it (the first of equals), their squared distances and their sum."""
+    across, squares = np.ascontiguousarray(x.T), (x * x).sum(axis=1)
+    values = np.column_stack([np.ones(len(x)), squares, x])
+    found = []
+    for centres in runs:
+        far = (centres * centres).sum(axis=1)[:, None] - 2 * centres @ across
+        near, least = np.zeros(len(x), np.int16), far[0].copy()
+        for i in range(1, len(centres)):
+            np.copyto(near, i, where=far[i] < least)
+            np.minimum(least, far[i], out=least)
+        values[:, 1] = np.maximum(least + squares, 0)
+        found.append((near == np.arange(len(centres))[:, None]).astype(float) @ values)
+    return found
+
+
 def least_spread(df: DataFrame, cols: list[str], sizes: list[int], starts: int = 10, seed: int = 42, max_iter: int = 100,
                  sampled: int = 10_000) -> dict[int, float]:
     """{k: least within-cluster sum of squares over ``starts`` runs of k-means} for each k of ``sizes``, over the complete rows of ``df``.
@@ -89,13 +105,8 @@ def least_spread(df: DataFrame, cols: list[str], sizes: list[int], starts: int =
         def add_up(batches, held=held):
             total = [np.zeros((len(c), 2 + len(cols))) for c in held]
             for pdf in batches:
-                x = pdf.to_numpy(dtype=float)
-                for sums, c in zip(total, held):
-                    far = (x * x).sum(axis=1)[:, None] - 2 * x @ c.T + (c * c).sum(axis=1)
-                    near = far.argmin(axis=1)
-                    own = ((x - c[near]) ** 2).sum(axis=1)
-                    for i, w in enumerate([None, own, *x.T]):
-                        sums[:, i] += np.bincount(near, w, len(c))
+                for sums, more in zip(total, cluster_sums(pdf.to_numpy(dtype=float), held)):
+                    sums += more
             yield pd.DataFrame([(r, j, *row) for r, sums in enumerate(total) for j, row in enumerate(sums)], columns=fields)
 
         schema = "run int, cluster int, " + ", ".join(f"{c} double" for c in fields[2:])

@@ -80,3 +80,10 @@ def test_segments_are_read_from_written_tables(spark, tiny):
     seg = segments.segment_users(load(spark, tiny, "history"), load(spark, tiny, "tracks"), starts=1)
     for table in (seg.users, seg.tracks.labels):
         assert table.count() and not [f for f in table.inputFiles() if "/history.parquet" in f or "/tracks.parquet" in f]
+
+
+def test_cluster_sums_by_hand():
+    x = np.array([[0.0, 0.0], [2.0, 0.0], [5.0, 0.0], [6.0, 1.0]])
+    two, same = cluster.cluster_sums(x, [np.array([[1.0, 0.0], [5.0, 1.0]]), np.zeros((3, 2))])
+    assert two.tolist() == [[2, 2, 2, 0], [2, 2, 11, 1]]
+    assert same.tolist() == [[4, 66, 13, 1], [0, 0, 0, 0], [0, 0, 0, 0]]  # equal centres: the first has all
