@@ -8,7 +8,7 @@ counts (one row per partition) are combined, through a broadcast join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.sources.tables import materialize
@@ -51,3 +51,19 @@ def global_positions(df: DataFrame, order: list[str], name: str = "pos", partiti
     offsets = sizes.select("__pid", (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__off"))
     return (ordered.join(F.broadcast(offsets), "__pid")
             .select(*cols, (F.col("__off") + F.col("__pos")).cast("long").alias(name)))
+
+
+def among_first(df: DataFrame, turn: str, keys: list[str], n: int, slices: int = 100_000) -> Column:
+    """Condition that holds for exactly the first ``n`` rows of ``df`` by ``turn`` (0 to 1), then ``keys``, which are never null.
+
+    Counts by slices of ``turn`` tell where the last of them lies, so only one slice is sorted and no row moves.
+    """
+    part = F.floor(F.col(turn) * slices)
+    before = 0
+    for r in df.groupBy(part.alias("slice")).count().orderBy("slice").collect():
+        if before + r["count"] >= n > before:
+            order = [turn, *keys]
+            last = df.where(part == r.slice).select(*order).orderBy(*order).offset(n - before - 1).first()
+            return F.struct(*order) <= F.struct(*[F.lit(last[c]).alias(c) for c in order])
+        before += r["count"]
+    return F.lit(n > 0)

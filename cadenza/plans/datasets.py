@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from cadenza.functions.bands import band_midpoint, music_age
 from cadenza.functions.genres import primary_genre
 from cadenza.functions.ids import keyed_uniform
-from cadenza.operators.ids import dense_codes, global_positions
+from cadenza.operators.catalog import catalogue_view, latest_listeners
+from cadenza.operators.ids import among_first, dense_codes
 from cadenza.plans.demographics import draw_demographics, prior_arrays, user_profiles
 from cadenza.plans.interactions import chart_songs, chart_to_interactions
 from cadenza.plans.modelling import audio_feature_scoring
-from cadenza.plans.publish import complete_dataset
+from cadenza.plans.publish import pair_plays
 from cadenza.sources.tables import AUDIO_11, CONTINUOUS_9, load, materialize, work_dir, write_table
 
 
@@ -64,22 +65,27 @@ def prepare_model_data(spark: SparkSession, base: str, out: str | None = None, v
     Writes ``data`` (a folder for each split) and the code tables under ``out``.
     """
     out = out or work_dir(spark, "model_data")
-    wide = complete_dataset(load(spark, base, "history"), load(spark, base, "tracks"), load(spark, base, "listeners"))
-    rows = wide.where("playcount is not null and name is not null")  # a catalogued track always has a name
-    rows = materialize(rows.select("user_id", "track_id", "playcount", "artist", "genre", "year", "age", "region", *CONTINUOUS_9), "model_rows")
-    codes = {c: spark.read.parquet(write_table(dense_codes(rows, c, name), f"{out}/codes/{c}")) for c, name in CODES.items()}
-
-    # Tracks and users are encoded once each; the pairs then take one join for either.
-    tracks = _standardized(rows.select("track_id", "artist", "genre", "year", *CONTINUOUS_9).distinct(), CONTINUOUS_9)
+    catalogue = catalogue_view(load(spark, base, "tracks")).where("name is not null")  # a catalogued track always has a name
+    catalogue = materialize(catalogue.select("track_id", "artist", "genre", "year", *CONTINUOUS_9), "model_catalogue")
+    people = materialize(latest_listeners(load(spark, base, "listeners")).select("user_id", "age", "region"), "model_people")
+    # The many pairs stay narrow: what belongs to a track or a user is kept once each and joined at the end.
+    rows = (pair_plays(load(spark, base, "history")).where("playcount is not null")
+            .join(people.select("user_id"), "user_id", "left_semi").join(catalogue.select("track_id"), "track_id", "left_semi"))
+    rows = materialize(rows.select("user_id", "track_id", "playcount"), "model_rows")
+    tracks = materialize(catalogue.join(rows.select("track_id").distinct(), "track_id", "left_semi"), "model_tracks")
+    users = materialize(people.join(rows.select("user_id").distinct(), "user_id", "left_semi"), "model_users")
+    codes = {c: spark.read.parquet(write_table(dense_codes(users if c in users.columns else tracks, c, name), f"{out}/codes/{c}"))
+             for c, name in CODES.items()}
+
+    tracks = _standardized(tracks, CONTINUOUS_9)
     tracks = tracks.join(codes["track_id"], "track_id").join(codes["artist"], "artist", "left").join(codes["genre"], "genre", "left")
-    users = rows.select("user_id", "age", "region").distinct().join(codes["user_id"], "user_id").join(codes["region"], "region", "left")
+    users = users.join(codes["user_id"], "user_id").join(codes["region"], "region", "left")
 
-    pairs = rows.select("user_id", "track_id", "playcount", keyed_uniform(seed, "validation", F.col("user_id"), F.col("track_id")).alias("turn"))
-    held = math.ceil(validation * rows.count())
-    pairs = global_positions(pairs, ["turn", "user_id", "track_id"], "pos")
+    pairs = rows.withColumn("turn", keyed_uniform(seed, "validation", F.col("user_id"), F.col("track_id")))
+    held = among_first(pairs, "turn", ["user_id", "track_id"], math.ceil(validation * rows.count()))
     known = lambda c: F.coalesce(c, F.lit(-1))
-    data = pairs.join(tracks, "track_id").join(users, "user_id").select(
+    data = pairs.join(users, "user_id").join(tracks, "track_id").select(
         "user_id", "track_id", "user_idx", "item_idx", *[known(F.col(c)).alias(c) for c in ("artist_idx", "genre_idx", "region_idx")],
         known(F.col("age")).alias("age"), known(music_age(F.col("year"))).alias("music_age"), *CONTINUOUS_9, "playcount",
-        F.when(F.col("pos") < held, "validation").otherwise("train").alias("split"))
+        F.when(held, "validation").otherwise("train").alias("split"))
     return spark.read.schema(data.schema).parquet(write_table(data, f"{out}/data", partition_by=["split"])).select(*data.columns)

@@ -99,13 +99,16 @@ WIDE_LISTENER_COLUMNS = ["age", "gender", "region", "country", "monthly_hours"]
 WIDE_COLUMNS = ["track_id", "user_id", "playcount", *WIDE_TRACK_COLUMNS, *WIDE_LISTENER_COLUMNS]
 
 
+def pair_plays(history: DataFrame) -> DataFrame:
+    """Summed plays of distinct rows per (track, user)."""
+    return distinct_history(history).groupBy("track_id", "user_id").agg(F.sum("playcount").alias("playcount"))
+
+
 def complete_dataset(history: DataFrame, tracks: DataFrame, listeners: DataFrame) -> DataFrame:
     """Summed plays per (track, user) with catalogue attributes (left) and the latest profile (inner)."""
-    pairs = (distinct_history(history)
-             .groupBy("track_id", "user_id").agg(F.sum("playcount").alias("playcount")))
     catalogue = catalogue_view(tracks).select("track_id", *WIDE_TRACK_COLUMNS)
     people = latest_listeners(listeners).select("user_id", *WIDE_LISTENER_COLUMNS)
-    return pairs.join(catalogue, "track_id", "left").join(people, "user_id", "inner").select(*WIDE_COLUMNS)
+    return pair_plays(history).join(catalogue, "track_id", "left").join(people, "user_id", "inner").select(*WIDE_COLUMNS)
 
 
 def user_bucket(user_id: Column, buckets: int) -> Column:

@@ -5,6 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cadenza.functions.bands import AGE_BAND_LABELS
+from cadenza.operators.ids import among_first
 from cadenza.plans import attribute_models, datasets, demographics
 from conftest import data_dir, duck
 
@@ -30,6 +31,15 @@ def test_model_data_is_whole_coded_and_split(spark, tmp_path):
         assert data.exceptAll(again).isEmpty()
 
 
+def test_first_rows_by_turn_then_keys(spark):
+    rows = [(i // 3 / 10, f"u{i % 7}", f"t{i:02d}") for i in range(30)]  # each turn comes three times
+    df = spark.createDataFrame(rows, "turn double, user string, track string")
+    for n in (0, 1, 2, 3, 17, 29, 30):
+        first = df.where(among_first(df, "turn", ["user", "track"], n, slices=4))
+        assert sorted(tuple(r) for r in first.collect()) == sorted(rows)[:n]
+        assert "Exchange" not in first._jdf.queryExecution().executedPlan().toString()
+
+
 def test_synthetic_listeners_are_consistent(spark, tiny, tmp_path):
     rows = datasets.synthetic_listening_dataset(spark, tiny, out=str(tmp_path))
     plays = spark.read.parquet(str(tmp_path / "plays" / "interactions" / "data"))
