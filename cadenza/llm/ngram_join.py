@@ -90,8 +90,11 @@ def _may_link(shared: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 7 * shared >= 3 * (a + b)
 
 
-def tree_pairs(sizes: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of points whose summed coordinate minima allow a link, from a join of their R-tree with itself."""
+def tree_pairs(sizes: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of points whose summed coordinate minima allow a link, from a join of their R-tree with itself.
+
+    The join follows a few pairs of boxes down to the points before it takes up the next, so it holds little at any time.
+    """
     slabs = np.argsort(np.argsort(sizes, kind="stable")) // (_FAN * _FAN)
     order = np.lexsort((points[:, :points.shape[1] // 2].sum(1), slabs))
     levels = [(points[order], sizes[order], sizes[order])]
@@ -99,34 +102,45 @@ def tree_pairs(sizes: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.nd
         cut = np.arange(0, len(levels[-1][0]), _FAN)
         high, least, most = levels[-1]
         levels.append((np.maximum.reduceat(high, cut), np.minimum.reduceat(least, cut), np.maximum.reduceat(most, cut)))
-    a, b = np.triu_indices(len(levels[-1][0]))
-    for depth in range(len(levels) - 1, -1, -1):
+    step, waiting = max(1, (1 << 19) // points.shape[1]), [(len(levels) - 1, *np.triu_indices(len(levels[-1][0])))]
+    while waiting:
+        depth, a, b = waiting.pop()
+        if len(a) > step:
+            waiting.append((depth, a[step:], b[step:]))
+            a, b = a[:step], b[:step]
         high, least, most = levels[depth]
         keep = (4 * most[a] >= 3 * least[b]) & (4 * most[b] >= 3 * least[a])
         a, b = a[keep], b[keep]
-        step = max(1, (1 << 22) // high.shape[1])
-        keep = np.concatenate([_may_link(np.minimum(high[a[i:i + step]], high[b[i:i + step]]).sum(1), least[a[i:i + step]],
-                                         least[b[i:i + step]]) for i in range(0, len(a), step)] or [np.zeros(0, bool)])
+        keep = _may_link(np.minimum(high[a], high[b]).sum(1), least[a], least[b])
         a, b = a[keep], b[keep]
-        if depth:
+        if depth and len(a):
             below = len(levels[depth - 1][0])
             child = np.arange(_FAN)
             x = np.repeat(a[:, None] * _FAN + child, _FAN, axis=1).ravel()
             y = np.tile(b[:, None] * _FAN + child, (1, _FAN)).ravel()
             real = (x < below) & (y < below) & (x <= y)
-            a, b = x[real], y[real]
-    return order[a[a != b]], order[b[a != b]]
+            waiting.append((depth - 1, x[real], y[real]))
+        elif len(a):
+            yield order[a[a != b]], order[b[a != b]]
 
 
-def candidate_pairs(sizes: np.ndarray, points: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """:func:`tree_pairs` over points of different resolution: sets that may link differ by one step at most."""
-    width, found = np.array([len(p) for p in points]), [(np.zeros(0, np.int64),) * 2]
+def candidate_pairs(sizes: np.ndarray, points: list[np.ndarray], most: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """:func:`tree_pairs` over points of different resolution: sets that may link differ by one step at most.
+
+    Pairs come in portions of about ``most``.
+    """
+    width, held, size = np.array([len(p) for p in points]), [], 0
     for w in np.unique(width):
         near = np.flatnonzero((width == w) | (width == 2 * w))
-        a, b = tree_pairs(sizes[near], np.array([points[i].reshape(w, -1).sum(1) for i in near]))
-        own = (width[near[a]] == w) | (width[near[b]] == w)
-        found.append((near[a[own]], near[b[own]]))
-    return np.concatenate([x for x, _ in found]), np.concatenate([y for _, y in found])
+        for a, b in tree_pairs(sizes[near], np.array([points[i].reshape(w, -1).sum(1) for i in near])):
+            own = (width[near[a]] == w) | (width[near[b]] == w)
+            held.append((near[a[own]], near[b[own]]))
+            size += len(held[-1][0])
+            if size >= most:
+                yield np.concatenate([x for x, _ in held]), np.concatenate([y for _, y in held])
+                held, size = [], 0
+    if size:
+        yield np.concatenate([x for x, _ in held]), np.concatenate([y for _, y in held])
 
 
 def frequent_shingles(texts: DataFrame, share: float, block: int = 500_000) -> tuple[np.ndarray, np.ndarray]:
@@ -196,11 +210,12 @@ def _partnered(batches) -> Iterator:
     import pyarrow as pa
     for group in runs(batches, 3):
         part, across = group["part"].to_numpy(), group["low"][0] != group["high"][0]
-        a, b = candidate_pairs(group["n"].to_numpy(), [np.frombuffer(x, "<u2").astype(np.int32) for x in group["point"].to_pylist()])
-        if across:
-            a, b = a[part[a] != part[b]], b[part[a] != part[b]]
-        if len(a):
-            yield from group.take(pa.array(np.unique(np.concatenate([a, b])))).drop(["n", "point"]).to_batches()
+        met = np.zeros(len(part), bool)
+        for a, b in candidate_pairs(group["n"].to_numpy(), [np.frombuffer(x, "<u2").astype(np.int32) for x in group["point"].to_pylist()]):
+            new = part[a] != part[b] if across else slice(None)
+            met[a[new]] = met[b[new]] = True
+        if met.any():
+            yield from group.drop(["n", "point"]).take(pa.array(np.flatnonzero(met))).to_batches()
 
 
 class SharedShingles:
@@ -209,8 +224,8 @@ class SharedShingles:
     def __init__(self, sets: list[np.ndarray], most: int = 1 << 20) -> None:
         self.sizes, self.most = np.array([len(s) for s in sets]), most
         self.ends = np.cumsum(self.sizes)
-        found, self.codes = np.unique(np.concatenate(sets), return_inverse=True)
-        self.mine = np.zeros(len(found), bool)
+        found, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        self.codes, self.mine = codes.astype(np.int32), np.zeros(len(found), bool)
 
     def portions(self, others: np.ndarray) -> int:
         """How many of the first ``others`` can be counted together, one at least."""
@@ -235,26 +250,28 @@ def _verified(batches) -> Iterator:
     for group in runs(batches, 3):
         sets = [shingler(x.as_py()) for x in group["text"]]
         ids, part, across = group["member"].to_numpy(), group["part"].to_numpy(), group["low"][0] != group["high"][0]
-        sizes = np.array([len(s) for s in sets])
-        a, b = candidate_pairs(sizes, [counted(s) for s in sets])
-        if across:
-            a, b = a[part[a] != part[b]], b[part[a] != part[b]]
-        a, b = np.minimum(a, b), np.maximum(a, b)
-        order = np.lexsort((a, b))
-        a, b = a[order], b[order]
+        sizes, points = np.array([len(s) for s in sets]), [counted(s) for s in sets]
         _, first, same = np.unique(group["label"].to_numpy(), return_index=True, return_inverse=True)
         root, shared = first[same], SharedShingles(sets)
-        ends = np.append(np.flatnonzero(np.concatenate([[True], b[1:] != b[:-1]])), len(b)) if len(b) else [0]
-        for i, j in zip(ends, ends[1:]):
-            mine, left = b[i], a[i:j]
-            while len(left := left[root[left] != root[mine]]):  # what is joined already needs no further proof
-                some = left[:shared.portions(left)]
-                left = left[len(some):]
-                alike = some[_may_link(shared(mine, some), sizes[some], sizes[mine])]
-                if len(alike):
-                    joined = np.unique(root[np.append(alike, mine)])
-                    root[np.isin(root, joined)] = joined[0]
-        moved = root != np.arange(len(sets))
+        del group, sets
+        for a, b in candidate_pairs(sizes, points):
+            new = root[a] != root[b]  # what is joined already needs no further proof
+            if across:
+                new &= part[a] != part[b]
+            a, b = np.minimum(a[new], b[new]), np.maximum(a[new], b[new])
+            order = np.lexsort((a, b))
+            a, b = a[order], b[order]
+            ends = np.append(np.flatnonzero(np.concatenate([[True], b[1:] != b[:-1]])), len(b)) if len(b) else [0]
+            for i, j in zip(ends, ends[1:]):
+                mine, left = b[i], a[i:j]
+                while len(left := left[root[left] != root[mine]]):
+                    some = left[:shared.portions(left)]
+                    left = left[len(some):]
+                    alike = some[_may_link(shared(mine, some), sizes[some], sizes[mine])]
+                    if len(alike):
+                        joined = np.unique(root[np.append(alike, mine)])
+                        root[np.isin(root, joined)] = joined[0]
+        moved = root != np.arange(len(root))
         yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], names=["a", "b"])
 
 

@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -131,3 +132,16 @@ def test_shared_shingles_are_counted_for_many_sets_at_once():
     assert shared(7, others).tolist() == [len(np.intersect1d(sets[7], sets[i])) for i in others]
     some = shared.portions(others)
     assert 1 <= some < len(others) and sum(len(sets[i]) for i in others[:some]) <= 1000
+
+
+def test_pairs_of_a_large_group_are_never_held_all_at_once():
+    rng = np.random.default_rng(3)
+    shared = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
+    sets = [np.unique(np.append(shared[rng.random(300) < 0.97], np.uint64(i))) for i in range(3000)]
+    sizes, points = np.array([len(s) for s in sets]), [ngram_join.counted(s) for s in sets]
+    tracemalloc.start()
+    found = sum(len(a) for a, _ in ngram_join.candidate_pairs(sizes, points))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 3000 * 2999 // 2
+    assert peak < 80e6  # all pairs together take 72 MB, and several times that while they are being found
