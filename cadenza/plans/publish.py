@@ -105,10 +105,16 @@ def pair_plays(history: DataFrame) -> DataFrame:
 
 
 def complete_dataset(history: DataFrame, tracks: DataFrame, listeners: DataFrame) -> DataFrame:
-    """Summed plays per (track, user) with catalogue attributes (left) and the latest profile (inner)."""
+    """Summed plays per (track, user) with catalogue attributes (left) and the latest profile (inner).
+
+    History dealt out by user serves the sums and the profiles alike; the long catalogue texts come last, so that no
+    join has to move them.
+    """
     catalogue = catalogue_view(tracks).select("track_id", *WIDE_TRACK_COLUMNS)
     people = latest_listeners(listeners).select("user_id", *WIDE_LISTENER_COLUMNS)
-    return pair_plays(history).join(catalogue, "track_id", "left").join(people, "user_id", "inner").select(*WIDE_COLUMNS)
+    plays = (history.repartition("user_id").dropDuplicates().groupBy("track_id", "user_id")
+             .agg(F.sum("playcount").alias("playcount")))
+    return plays.join(people, "user_id", "inner").join(catalogue, "track_id", "left").select(*WIDE_COLUMNS)
 
 
 def user_bucket(user_id: Column, buckets: int) -> Column:

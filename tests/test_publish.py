@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadenza.plans import publish
+from cadenza.sources.tables import load
 from conftest import compare, data_dir, duck
 
 
@@ -50,3 +51,17 @@ def test_wide_table_reads_one_user(spark, small):
     user = wide.select("user_id").first()[0]
     one = publish.read_user_rows(spark, os.path.join(out, "wide"), user)
     assert one.count() == wide.where(F.col("user_id") == user).count() > 0
+
+
+def test_catalogue_texts_are_joined_last(spark, tiny):
+    """Nothing but the final layout moves rows that hold catalogue texts."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wide = publish.complete_dataset(*[load(spark, tiny, t) for t in ("history", "tracks", "listeners")])
+        plan = wide._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert len(joins) == 2 and "track_id" in joins[0] and "user_id" in joins[1]
+    assert plan.index("SortMergeJoin") < plan.index("Exchange")
