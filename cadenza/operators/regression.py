@@ -6,7 +6,7 @@ adds up its rows in NumPy and emits one row per matrix row, and those rows are s
 (group, row) with ``Summarizer``. What reaches the driver is one (p + t + 1)² matrix per
 group — bounded by the number of predictors, never by the rows. Every target's ridge
 solution, any fold's "all but this fold" fit and standardised coefficients follow from
-these matrices on the driver. Predictions are a dot product in a Spark SQL expression.
+these matrices on the driver. Predictions are matrix products over batches of rows.
 """
 
 from __future__ import annotations
@@ -14,12 +14,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ROWS = 1000  # rows that a task turns into one matrix
+
+
+def _matrix(lists: pa.ListArray, width: int) -> np.ndarray:
+    """Lists of ``width`` numbers as the rows of a matrix, without an object for each row."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
 
 def moments(df: DataFrame, features: str, p: int, targets: list[str], group: str | None = None) -> dict:
     """{group value: (p+t+1)×(p+t+1) matrix Σ z zᵀ with z = [x, y, 1]} over rows with every target present.
@@ -30,22 +38,25 @@ def moments(df: DataFrame, features: str, p: int, targets: list[str], group: str
     gcol = F.col(group).cast("long") if group else F.lit(0).cast("long")
     rows = df.where(F.size(features) == p).select(gcol.alias("__g"), F.col(features).alias("__x"),
                                                    *[F.col(t).cast("double").alias(t) for t in targets])
-    rows = rows.dropna(subset=targets)
+    rows = rows.dropna(subset=["__g", *targets])
 
     def partial(batches):
         acc: dict[int, np.ndarray] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.vstack(pdf["__x"].to_numpy()).astype(np.float64)
-            z = np.hstack([x, pdf[targets].to_numpy(dtype=np.float64), np.ones((len(pdf), 1))])
-            for g, idx in pdf.groupby("__g").indices.items():
-                m = z[idx]
-                acc[g] = acc.get(g, 0) + m.T @ m
-        out = [(int(g), i, m[i].tolist()) for g, m in acc.items() for i in range(width)]
-        yield pd.DataFrame(out, columns=["g", "i", "row"])
-
-    parts = rows.mapInPandas(partial, "g long, i int, row array<double>")
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS):
+                part = batch.slice(start, _ROWS)
+                y = [part.column(t).to_numpy(zero_copy_only=False) for t in targets]
+                z = np.column_stack([_matrix(part.column("__x"), p), *y, np.ones(part.num_rows)])
+                groups = part.column("__g").to_numpy(zero_copy_only=False)
+                for g in np.unique(groups):
+                    m = z[groups == g]
+                    acc[int(g)] = acc.get(int(g), 0) + m.T @ m
+        for g, m in acc.items():
+            ends = pa.array(np.arange(width + 1, dtype=np.int32) * width)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(width, g)), pa.array(np.arange(width, dtype=np.int32)),
+                                              pa.ListArray.from_arrays(ends, pa.array(m.ravel()))], names=["g", "i", "row"])
+
+    parts = rows.mapInArrow(partial, "g long, i int, row array<double>")
     summed = (parts.groupBy("g", "i").agg(Summarizer.sum(array_to_vector(F.col("row"))).alias("s"))
               .select("g", "i", vector_to_array("s").alias("s")).collect())
     mats: dict[int, np.ndarray] = {}
@@ -79,16 +90,29 @@ def predict(rows: DataFrame, models: DataFrame, features: str, model_key: Column
             prefix: str = "") -> DataFrame:
     """``rows`` with one prediction column per target from the model whose key equals ``model_key``.
 
-    ``models`` holds one small row per model (see :meth:`RidgeModel.table`) and is
-    broadcast; the dot products are SQL higher-order functions, so they stay in the JVM.
+    ``models`` holds one small row per model (see :meth:`RidgeModel.table`), which tasks get as
+    matrices. Rows without a model are left out; predictors of another length give null.
     """
-    joined = rows.withColumn("__model", model_key.cast("long")).join(F.broadcast(models), "__model")
-    preds = []
-    for j, t in enumerate(targets):
-        dot = F.aggregate(F.zip_with(F.col(features), F.col("__b")[j], lambda a, b: a * b), F.lit(0.0),
-                          lambda s, v: s + v)
-        preds.append((F.col("__b0")[j] + dot).alias(prefix + t))
-    return joined.select(*rows.columns, *preds)
+    fitted = {r["__model"]: (np.array(r["__b0"]), np.array(r["__b"]).T) for r in models.collect()}
+    width = len(next(iter(fitted.values()))[1])
+
+    @F.arrow_udf("array<double>")
+    def scores(x: pa.Array, key: pa.Array) -> pa.Array:
+        out = np.full((len(x), len(targets)), np.nan)
+        for start in range(0, len(x), _ROWS):
+            part = x.slice(start, _ROWS)
+            whole = pc.fill_null(pc.equal(pc.list_value_length(part), width), False)
+            matrix, keys = _matrix(part.filter(whole), width), key.slice(start, _ROWS).filter(whole).to_numpy(zero_copy_only=False)
+            places = start + np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+            for k in np.unique(keys):
+                mine = keys == k
+                out[places[mine]] = fitted[k][0] + matrix[mine] @ fitted[k][1]
+        ends = pa.array(np.arange(len(x) + 1, dtype=np.int32) * len(targets))
+        return pa.ListArray.from_arrays(ends, pa.array(out.ravel(), from_pandas=True))
+
+    scored = rows.withColumn("__model", model_key.cast("long")).where(F.col("__model").isin(list(fitted)))
+    scored = scored.withColumn("__p", scores(F.col(features), F.col("__model")))
+    return scored.select(*rows.columns, *[F.col("__p")[j].alias(prefix + t) for j, t in enumerate(targets)])
 
 
 def _standardize(m: np.ndarray, p: int):

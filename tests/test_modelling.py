@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,3 +129,16 @@ def test_copies_stay_on_one_side_and_all_rows_count(spark, small):
     for r in rows:
         places.setdefault(tuple(r)[:4], set()).add((r.test, r.fold))
     assert all(len(p) == 1 for p in places.values()) and {r.fold for r in rows} == set(range(5))
+
+
+def test_moments_take_long_batches_in_parts():
+    """A task's memory follows the rows it turns into one matrix, not the length of the batches it gets."""
+    lists = pa.array([[float(i), 1.0] for i in range(5)])
+    assert R._matrix(lists.slice(2, 2), 2).tolist() == [[2.0, 1.0], [3.0, 1.0]]
+
+
+def test_predictions_of_short_predictors_are_null(spark):
+    model = R.RidgeModel(["a", "b"], np.array([1.0, 0.0]), np.array([[1.0, 0.0], [2.0, 3.0]]), np.zeros((2, 2)))
+    rows = spark.createDataFrame([(1, [1.0, 1.0], 0), (2, [1.0], 0), (3, None, 0), (4, [1.0, 1.0], 7)], "id int, x array<double>, m int")
+    got = R.predict(rows, model.table(spark), "x", F.col("m"), ["a", "b"], prefix="p_").orderBy("id").collect()
+    assert [(r.id, r.p_a, r.p_b) for r in got] == [(1, 4.0, 3.0), (2, None, None), (3, None, None)]
