@@ -45,6 +45,8 @@ def track_clusters(tracks: DataFrame, k: int = TRACK_K, starts: int = 10, seed:
     cat = _complete(catalogue_view(tracks), AUDIO_11).select("track_id", "tags", *AUDIO_11)
     raw = cat.select("track_id", *AUDIO_11, *[f.cast("double").alias(f"{n}") for f, n in
                                                 zip(genre_flags(F.col("tags")), GENRE_FLAG_COLUMNS)])
+    # Written once: the statistics, the clustering and the labels read it.
+    raw = materialize(raw, "track_features")
     z, _ = cluster.zscore_columns(raw.select("track_id", *TRACK_FEATURES), TRACK_FEATURES)
     feats = cluster.assemble(z, TRACK_FEATURES)
     model = cluster.best_kmeans(feats, k, starts, seed)
@@ -119,7 +121,8 @@ def segment_users(history: DataFrame, tracks: DataFrame, user_k: int = USER_K, s
                   seed: int = 42) -> Segmentation:
     """Track clusters, then k-means of users on z-scored cluster shares, with diversity and top cluster."""
     tc = track_clusters(tracks, TRACK_K, starts, seed)
-    shares = user_shares(history, tc.labels)
+    # Written once: otherwise each use would go through the history again.
+    shares = materialize(user_shares(history, tc.labels), "user_shares")
     share_cols = [f"share_{i}" for i in range(TRACK_K)]
     z, _ = cluster.zscore_columns(shares, share_cols)
     zcols = [F.col(c).alias(f"z_{c}") for c in share_cols]
@@ -133,7 +136,6 @@ def segment_users(history: DataFrame, tracks: DataFrame, user_k: int = USER_K, s
                                  for i, c in enumerate(share_cols)]))[0]["i"]
     users = shares.join(assigned, "user_id").select("user_id", "user_cluster", top.alias("top_cluster"),
                                                     diversity.alias("diversity"), *share_cols)
-    # Written once: otherwise each use would go through the history again.
     return Segmentation(materialize(users, "user_segments"), tc)
 
 

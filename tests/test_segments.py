@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from cadenza.operators import cluster
 from cadenza.plans import segments
@@ -87,3 +88,16 @@ def test_cluster_sums_by_hand():
     two, same = cluster.cluster_sums(x, [np.array([[1.0, 0.0], [5.0, 1.0]]), np.zeros((3, 2))])
     assert two.tolist() == [[2, 2, 2, 0], [2, 2, 11, 1]]
     assert same.tolist() == [[4, 66, 13, 1], [0, 0, 0, 0], [0, 0, 0, 0]]  # equal centres: the first has all
+
+
+def test_history_is_added_up_once(spark, tiny):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(plays):
+        read.add(1)
+        return plays
+
+    history = load(spark, tiny, "history")
+    segments.segment_users(history.withColumn("playcount", counted("playcount")), load(spark, tiny, "tracks"), starts=1)
+    assert read.value == history.count()
