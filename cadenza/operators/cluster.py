@@ -2,8 +2,8 @@
 
 Features are z-scored with population statistics (one aggregate) before clustering.
 "Best of n starts" runs MLlib's distributed k-means with n seeds and keeps the model with
-the lowest within-cluster sum of squares; the input is persisted for the duration of the
-runs, as every iteration rescans it.
+the lowest within-cluster sum of squares. The input is written once; each fit keeps its own
+copy in memory while it runs, so large inputs are fitted one start after another.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -36,26 +35,32 @@ def assemble(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame
     return VectorAssembler(inputCols=cols, outputCol=out).transform(df)
 
 
+_ROWS_AT_ONCE = 2_000_000  # rows that fits running at once may keep in memory
+
+
+def starts_at_once(rows: int, parallelism: int) -> int:
+    """How many fits over ``rows`` rows run at once: as many as their copies leave room for, and one at least."""
+    return max(1, min(parallelism, _ROWS_AT_ONCE // max(1, rows)))
+
+
 def best_kmeans(features: DataFrame, k: int, starts: int = 10, seed: int = 42, max_iter: int = 20,
                 col: str = "features", parallelism: int = 4) -> KMeansModel:
     """The k-means model with the lowest within-cluster sum of squares over ``starts`` seeds.
 
-    Starts are independent fits, submitted from ``parallelism`` driver threads at once (as
-    MLlib's cross-validation does), so their small jobs share the executors instead of
-    queueing. The winner does not depend on the order in which fits finish: ties in cost
+    Starts are independent fits. Over small inputs up to ``parallelism`` of them are submitted
+    from driver threads at once (as MLlib's cross-validation does), so their small jobs share
+    the executors instead of queueing. The winner does not depend on the order in which fits finish: ties in cost
     go to the lower start.
     """
-    data = features.select(col).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        def fit(s: int):
-            model = KMeans(k=k, seed=seed + s, maxIter=max_iter, featuresCol=col).fit(data)
-            return model.summary.trainingCost, s, model
-
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, starts))) as pool:
-            results = list(pool.map(fit, range(starts)))
-        return min(results, key=lambda r: (r[0], r[1]))[2]
-    finally:
-        data.unpersist()
+    data = materialize(features.select(col), "kmeans")
+
+    def fit(s: int):
+        model = KMeans(k=k, seed=seed + s, maxIter=max_iter, featuresCol=col).fit(data)
+        return model.summary.trainingCost, s, model
+
+    with ThreadPoolExecutor(max_workers=starts_at_once(data.count(), min(parallelism, starts))) as pool:
+        results = list(pool.map(fit, range(starts)))
+    return min(results, key=lambda r: (r[0], r[1]))[2]
 
 
 def _spread_start(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:

@@ -101,3 +101,7 @@ def test_history_is_added_up_once(spark, tiny):
     history = load(spark, tiny, "history")
     segments.segment_users(history.withColumn("playcount", counted("playcount")), load(spark, tiny, "tracks"), starts=1)
     assert read.value == history.count()
+
+
+def test_large_inputs_are_fitted_one_start_at_a_time():
+    assert [cluster.starts_at_once(n, 4) for n in (0, 1000, 1_000_000, 50_000_000)] == [4, 4, 2, 1]
